@@ -10,12 +10,30 @@ from pyspark.sql import functions as F
 from .._util import as_col
 from .text import squish
 
-# Layouts of a work date after squishing and cutting to 11 characters.
-WORK_DATE_FORMATS = ("MMM d yyyy", "M/d/yyyy")
+# Layouts of a work date after squishing and cutting to 11 characters, each
+# with the shape of text it applies to.  The shape test is a cheap regex that
+# keeps the parser from being tried (and failing) on text of another layout.
+WORK_DATE_FORMATS = (
+    ("MMM d yyyy", r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+)
 # Layouts of the shift and detail clock times.
-CLOCK_TIME_FORMATS = ("MMM d yyyy h:mma", "M/d/yyyy H:mm")
+CLOCK_TIME_FORMATS = (
+    ("MMM d yyyy h:mma", r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}[AaPp][Mm]$"),
+    ("M/d/yyyy H:mm", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"),
+)
 # Layouts of the month column of a budget file.
-MONTH_DATE_FORMATS = ("M/d/yyyy",)
+MONTH_DATE_FORMATS = (
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+)
+
+
+def _first_parse(s: Column, layouts, parse) -> Column:
+    expr = None
+    for fmt, shape in layouts:
+        expr = (F.when(s.rlike(shape), parse(s, fmt)) if expr is None
+                else expr.when(s.rlike(shape), parse(s, fmt)))
+    return expr
 
 
 def parse_work_date(c) -> Column:
@@ -25,8 +43,12 @@ def parse_work_date(c) -> Column:
     then read month first; anything else, including a leftover time
     fragment such as ``1/5/2024 0:``, gives null.
     """
-    s = squish(F.substring(squish(c), 1, 11))
-    return F.coalesce(*[F.try_to_date(s, f) for f in WORK_DATE_FORMATS])
+    return parse_work_date_text(squish(F.substring(squish(c), 1, 11)))
+
+
+def parse_work_date_text(s: Column) -> Column:
+    """A work date from text already squished and cut (see ``parse_work_date``)."""
+    return _first_parse(s, WORK_DATE_FORMATS, F.try_to_date)
 
 
 def parse_clock_time(c) -> Column:
@@ -35,15 +57,19 @@ def parse_clock_time(c) -> Column:
     Parsed in the session time zone and cast to ``timestamp_ntz``; the
     package pins the session zone to UTC so no daylight-saving gap applies.
     """
-    s = squish(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in CLOCK_TIME_FORMATS])
+    return parse_clock_time_text(squish(c))
+
+
+def parse_clock_time_text(s: Column) -> Column:
+    """A wall-clock time from already squished text (see ``parse_clock_time``)."""
+    parsed = _first_parse(s, CLOCK_TIME_FORMATS, lambda v, f: F.try_to_timestamp(v, F.lit(f)))
     return parsed.cast("timestamp_ntz")
 
 
 def parse_month_date(c) -> Column:
     """Date of a month column written month first (``1/1/2024`` or ``01/01/2024``)."""
     s = squish(c)
-    return F.coalesce(*[F.try_to_date(s, f) for f in MONTH_DATE_FORMATS])
+    return _first_parse(s, MONTH_DATE_FORMATS, F.try_to_date)
 
 
 def month_key(c) -> Column:

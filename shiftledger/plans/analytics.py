@@ -77,7 +77,8 @@ def _overtime_share(lines: DataFrame, keys) -> DataFrame:
         _sum_where(F.col("as_task_bins").isin(*OVERTIME_CATEGORIES)).alias("o"))
     return g.select(*keys, F.col("w").cast("double").alias("worked_hours"),
                     F.col("o").cast("double").alias("overtime_hours"),
-                    F.when(F.col("w") != 0, (F.col("o") / F.col("w")).cast("double")).alias("overtime_share"))
+                    F.when(F.col("w") != 0, F.col("o").cast("double") / F.col("w").cast("double"))
+                     .alias("overtime_share"))
 
 
 def overtime_share_monthly(lines: DataFrame) -> DataFrame:
@@ -191,7 +192,8 @@ def rolling_sick_rate(lines: DataFrame, days: int = 28) -> DataFrame:
     return rolled.select("station", "work_summary_work_date",
                          F.col("s28").cast("double").alias("sick_28"),
                          F.col("t28").cast("double").alias("total_28"),
-                         F.when(F.col("t28") != 0, (F.col("s28") / F.col("t28")).cast("double")).alias("sick_rate"))
+                         F.when(F.col("t28") != 0, F.col("s28").cast("double") / F.col("t28").cast("double"))
+                          .alias("sick_rate"))
 
 
 def year_over_year_hours(lines: DataFrame) -> DataFrame:
@@ -203,7 +205,7 @@ def year_over_year_hours(lines: DataFrame) -> DataFrame:
     both = join_on(monthly, prior, keys + ["year_month"], "left")
     return both.select(*keys, "year_month", F.col("h").cast("double").alias("hours"),
                        F.col("p").cast("double").alias("prior_hours"),
-                       F.when(F.col("p") != 0, ((F.col("h") - F.col("p")) / F.col("p")).cast("double"))
+                       F.when(F.col("p") != 0, (F.col("h") - F.col("p")).cast("double") / F.col("p").cast("double"))
                         .alias("change_pct"))
 
 

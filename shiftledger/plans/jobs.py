@@ -413,7 +413,7 @@ def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def audit_sample_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible one-percent sample of categorised lines."""
     t = _tables(spark, data_dir)
-    base = t.hours_history().withColumn("line_id", F.monotonically_increasing_id())
+    base = t.hours_history(spread_rows=False).withColumn("line_id", F.monotonically_increasing_id())
     lines = categorize.categorize_lines(base, t.pay_codes(), t.hour_categories(), t.stations(),
                                         keep=("line_id",))
     return analytics.audit_sample_lines(lines, fraction, seed)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .._util import exact
-from ..functions.dates import month_key, parse_clock_time, parse_work_date
-from ..functions.text import clean_text, parse_number, trim_ws
+from ..functions.dates import month_key, parse_clock_time_text, parse_work_date_text
+from ..functions.text import MISSING_MARKERS, parse_number, squish, trim_ws
 from ..operators.joins import join_on, new_rows
 from ..sources.archive import manifest
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA
@@ -16,29 +16,45 @@ TIME_COLUMNS = ("work_summary_start_time", "work_summary_end_time",
                 "work_detail_start_time", "work_detail_end_time")
 
 
-def clean_timecards(raw: DataFrame, keep=()) -> DataFrame:
+TEXT_COLUMNS = ("work_summary_work_date", *TIME_COLUMNS, "project_code", "job_desc",
+                "hour_type_name", "time_code_name")
+
+
+def clean_timecards(raw: DataFrame, keep: dict | None = None) -> DataFrame:
     """Parse raw extract lines into typed timecard lines, one output row per input row.
 
     Text is trimmed and empty text or ``NA`` becomes null; the work date is
     read month first, ``year_month`` derived from it, the four times parsed
-    as wall-clock times, and the project code read as a number.  Columns in
-    ``keep`` pass through unchanged after the timecard columns.
+    as wall-clock times, and the project code read as a number.  ``keep``
+    maps extra output names to columns of ``raw`` carried through unchanged.
+
+    The work is staged in successive projections (trim, blank out markers,
+    squish, parse) so that each intermediate text is computed once per row
+    instead of being inlined into every branch of the parsers.
     """
-    date = parse_work_date(clean_text("work_summary_work_date"))
-    return raw.select(
-        F.col("file_path"),
-        F.col("employee_id").cast("bigint").alias("employee_id"),
-        date.alias("work_summary_work_date"),
-        month_key(date).alias("year_month"),
-        *[parse_clock_time(clean_text(c)).alias(c) for c in TIME_COLUMNS],
+    keep = keep or {}
+    ids = ["file_path", "employee_id", "work_detail_hours", "dept"]
+    extra = list(keep)
+    trimmed = raw.select(
+        F.col("file_path"), F.col("employee_id").cast("bigint").alias("employee_id"),
         F.col("work_detail_hours").cast("double").alias("work_detail_hours"),
         F.col("dept").cast("bigint").alias("dept"),
-        parse_number(clean_text("project_code")).alias("project_code"),
-        clean_text("job_desc").alias("job_desc"),
-        clean_text("hour_type_name").alias("hour_type_name"),
-        clean_text("time_code_name").alias("time_code_name"),
-        *keep,
-    )
+        *[trim_ws(c).alias(c) for c in TEXT_COLUMNS],
+        *[col.alias(name) for name, col in keep.items()])
+    blanked = trimmed.select(
+        *ids, *[F.when(~F.col(c).isin(*MISSING_MARKERS), F.col(c)).alias(c) for c in TEXT_COLUMNS], *extra)
+    squished = blanked.withColumns({
+        "work_summary_work_date": squish(F.substring(squish("work_summary_work_date"), 1, 11)),
+        **{c: squish(c) for c in TIME_COLUMNS},
+    })
+    dated = squished.withColumn("work_summary_work_date", parse_work_date_text(F.col("work_summary_work_date")))
+    return dated.select(
+        "file_path", "employee_id", "work_summary_work_date",
+        month_key("work_summary_work_date").alias("year_month"),
+        *[parse_clock_time_text(F.col(c)).alias(c) for c in TIME_COLUMNS],
+        "work_detail_hours", "dept",
+        parse_number(F.col("project_code")).alias("project_code"),
+        "job_desc", "hour_type_name", "time_code_name", *extra)
 
 
 def raw_columns() -> list[str]:
@@ -68,7 +84,7 @@ def quarantine(raw: DataFrame, pay_codes: DataFrame) -> tuple[DataFrame, DataFra
     """
     codes = (pay_codes.select(trim_ws("hour_type_name").alias("__ht"), trim_ws("time_code_name").alias("__tc"))
              .distinct().withColumn("__known", F.lit(True)))
-    lines = clean_timecards(raw, keep=[F.col("work_summary_work_date").alias("raw_work_date")])
+    lines = clean_timecards(raw, keep={"raw_work_date": F.col("work_summary_work_date")})
     flagged = join_on(lines, codes, [("hour_type_name", "__ht"), ("time_code_name", "__tc")], "left",
                       null_safe=False)
     reason = (F.when(F.col("employee_id").isNull(), "no employee")

@@ -73,6 +73,21 @@ MANIFEST_SCHEMA = StructType([
 EMPLOYEE_DAY = ["employee_id", "work_summary_work_date"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it yields fewer partitions.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse every line alone.  A round-robin repartition fixes
+    that for small inputs; a large table already splits into many scan
+    partitions and is returned untouched, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Tables:
     """Lazy access to the Parquet tables of one folder (``<folder>/<name>.parquet``)."""
 
@@ -90,13 +105,14 @@ class Tables:
         return reader.parquet(self.path(name))
 
     def hours_snapshots(self) -> DataFrame:
-        return self.read("hours_snapshots", RAW_EXTRACT_SCHEMA)
+        return spread(self.read("hours_snapshots", RAW_EXTRACT_SCHEMA))
 
-    def hours_history(self) -> DataFrame:
-        return self.read("hours_history", HISTORY_SCHEMA)
+    def hours_history(self, spread_rows: bool = True) -> DataFrame:
+        df = self.read("hours_history", HISTORY_SCHEMA)
+        return spread(df) if spread_rows else df
 
     def flight_history(self) -> DataFrame:
-        return self.read("flight_history", FLIGHT_SCHEMA)
+        return spread(self.read("flight_history", FLIGHT_SCHEMA))
 
     def pay_codes(self) -> DataFrame:
         return self.read("pay_codes")
