@@ -94,3 +94,10 @@ def budget_vs_forecast(forecast_daily: DataFrame, budget_daily: DataFrame,
     keys = [F.when(F.col("__in_f"), F.col(k)).otherwise(F.col(f"__b_{k}")).alias(k) for k in FORECAST_KEY]
     return both.select(*keys, "forecast_hours", "budget_hours",
                        (F.col("forecast_hours") - F.col("budget_hours")).alias("difference"))
+
+
+def load_forecast_folder(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Every forecast CSV of a planning folder, named by file stem in ``source``, stacked by name."""
+    from ..sources.files import read_folder
+
+    return read_folder(spark, folder, glob=glob, source_col="source")

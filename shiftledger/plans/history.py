@@ -60,6 +60,29 @@ def backfill_history(raw: DataFrame, marker: str = "EOM Archive") -> DataFrame:
     return lines.select(*HISTORY_COLUMNS)
 
 
+def backfill_from_workbooks(spark: SparkSession, folders) -> DataFrame:
+    """History from folders of month-end workbooks: first sheets stacked, types forced, parsed.
+
+    Workbooks hold the raw extract columns under their spreadsheet headers
+    (``Work Detail Hours`` and so on); cells are read as text and cast to
+    the extract schema, so a column stored as numbers in one workbook and as
+    text in another stacks cleanly.  Rows come back in work-date order.
+    """
+    from ..operators.columns import conform
+    from ..sources.tables import RAW_EXTRACT_SCHEMA
+    from ..sources.workbook import read_workbooks
+
+    folders = [folders] if isinstance(folders, str) else list(folders)
+    cols = [f.name for f in RAW_EXTRACT_SCHEMA.fields if f.name != "file_path"]
+    frames = [read_workbooks(spark, f, cols, source_col="file_path") for f in folders]
+    stacked = frames[0]
+    for extra in frames[1:]:
+        stacked = stacked.unionByName(extra)
+    typed = conform(stacked, RAW_EXTRACT_SCHEMA, keep_unknown=False)
+    lines = clean_timecards(typed).select(*HISTORY_COLUMNS)
+    return lines.orderBy(F.col("work_summary_work_date").asc_nulls_last())
+
+
 def vanished_days(history: DataFrame, raw: DataFrame, refreshed: DataFrame,
                   manifest_df: DataFrame | None = None) -> DataFrame:
     """Employee-days in eligible dated files that the refreshed history does not hold."""
@@ -118,7 +141,7 @@ def replay_runs(spark: SparkSession, history: DataFrame, raw: DataFrame, first:
     base_days = held.count()
     per_run = added.groupBy("entered").agg(
         F.count(F.lit(1)).alias("rows_added"),
-        F.countDistinct(*EMPLOYEE_DAY).alias("days_added"))
+        F.countDistinct(F.struct(*EMPLOYEE_DAY)).alias("days_added"))
     per_run = per_run.select(F.col("entered").alias("run_date"), "rows_added", "days_added")
     cum = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     counts = (join_on(runs, per_run, ["run_date"], "left", null_safe=False)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
-from ..session import configure, table_path
+from ..session import checkpoint_dir, configure, table_path
+from ..streaming import departures as departures_stream
+from ..streaming import history as history_stream
 from ..sources.archive import DEFAULT_NEWEST, manifest
 from ..sources.files import read_by_key, write_by_key, write_snapshot, write_table
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, Tables
@@ -485,8 +487,49 @@ def daily_hours_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                     dt.date(2025, 3, 31))
 
 
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    checkpoint_dir(spark)
+    return (table_path(spark, name, data_dir),
+            table_path(spark, f"stream_checkpoints/{name}", data_dir))
+
+
+def streaming_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history kept current by streaming the extract lines into it as an upsert per batch."""
+    t = _tables(spark, data_dir)
+    state, ck = _stream_paths(spark, "streamed_history", data_dir)
+    q = history_stream.start_history_stream(spark, t.folder, t.hours_history(), state, ck,
+                                            glob="hours_snapshots.parquet")
+    q.awaitTermination()
+    return history_stream.history_table(spark, state)
+
+
+def streaming_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily actual hours kept current as extract lines stream into the history."""
+    t = _tables(spark, data_dir)
+    state, ck = _stream_paths(spark, "streamed_history_for_hours", data_dir)
+    hours = table_path(spark, "streamed_daily_hours", data_dir)
+    lookups = {"pay_codes": t.pay_codes(), "hour_categories": t.hour_categories(), "stations": t.stations()}
+    q = history_stream.start_history_stream(spark, t.folder, t.hours_history(), state, ck,
+                                            glob="hours_snapshots.parquet", hours_path=hours, lookups=lookups)
+    q.awaitTermination()
+    return history_stream.hours_table(spark, hours)
+
+
+def streaming_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per station and day kept current from the flight history read as a stream."""
+    t = _tables(spark, data_dir)
+    out, ck = _stream_paths(spark, "streamed_departures", data_dir)
+    q = departures_stream.start_departures_stream(spark, t.folder, t.stations(), out, ck,
+                                                  glob="flight_history.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "to_date", "configure", "table_path",
     "DEFAULT_NEWEST", "manifest", "read_by_key", "write_by_key", "write_snapshot", "write_table",
     "EMPLOYEE_DAY", "HISTORY_COLUMNS", "Tables", "analytics", "categorize", "flights", "forecast",
-    "history", "model", "reports", "timecards"}]
+    "history", "model", "reports", "timecards", "checkpoint_dir", "departures_stream", "history_stream"}]
