@@ -10,7 +10,7 @@ from ..functions.dates import month_key, parse_clock_time_text, parse_work_date_
 from ..functions.text import MISSING_MARKERS, parse_number, squish, trim_ws
 from ..operators.joins import join_on, new_rows
 from ..sources.archive import manifest
-from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA
+from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA, spread
 
 TIME_COLUMNS = ("work_summary_start_time", "work_summary_end_time",
                 "work_detail_start_time", "work_detail_end_time")
@@ -33,6 +33,7 @@ def clean_timecards(raw: DataFrame, keep: dict | None = None) -> DataFrame:
     instead of being inlined into every branch of the parsers.
     """
     keep = keep or {}
+    raw = spread(raw)
     ids = ["file_path", "employee_id", "work_detail_hours", "dept"]
     extra = list(keep)
     trimmed = raw.select(

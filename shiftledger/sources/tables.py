@@ -81,6 +81,7 @@ def spread(df: DataFrame) -> DataFrame:
     that for small inputs; a large table already splits into many scan
     partitions and is returned untouched, so no shuffle is added at scale.
     Filters and column pruning still reach the scan through the repartition.
+    It is applied only in front of CPU-heavy row work (parsing extracts).
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -105,14 +106,13 @@ class Tables:
         return reader.parquet(self.path(name))
 
     def hours_snapshots(self) -> DataFrame:
-        return spread(self.read("hours_snapshots", RAW_EXTRACT_SCHEMA))
+        return self.read("hours_snapshots", RAW_EXTRACT_SCHEMA)
 
-    def hours_history(self, spread_rows: bool = True) -> DataFrame:
-        df = self.read("hours_history", HISTORY_SCHEMA)
-        return spread(df) if spread_rows else df
+    def hours_history(self) -> DataFrame:
+        return self.read("hours_history", HISTORY_SCHEMA)
 
     def flight_history(self) -> DataFrame:
-        return spread(self.read("flight_history", FLIGHT_SCHEMA))
+        return self.read("flight_history", FLIGHT_SCHEMA)
 
     def pay_codes(self) -> DataFrame:
         return self.read("pay_codes")
