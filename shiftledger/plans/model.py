@@ -25,7 +25,7 @@ def _dates(spark, first: dt.date, last: dt.date, name: str) -> DataFrame:
 
 
 def predict_next_month(day_hours: DataFrame, departures: DataFrame, train_end: dt.date,
-                       first: dt.date, last: dt.date, weeks: int = 8) -> DataFrame:
+                       first: dt.date, last: dt.date, weeks: int = 12) -> DataFrame:
     """One non-negative prediction per key seen in training and each date from ``first`` to ``last``."""
     spark = day_hours.sparkSession
     train = day_hours.where(F.col("work_summary_work_date") <= F.lit(train_end))
