@@ -30,6 +30,7 @@ def start_departures_stream(spark: SparkSession, source_dir: str, stations: Data
                             available_now: bool = True):
     """Start the stream; after every batch the full count table is rewritten at ``out_path``."""
     reader = spark.readStream.schema(FLIGHT_SCHEMA)
+    reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:

@@ -119,6 +119,7 @@ def start_history_stream(spark: SparkSession, source_dir: str, history: DataFram
                                  lookups["hour_categories"], lookups["stations"])
         daily_hours(lines).write.mode("overwrite").partitionBy("year_month").parquet(hours_path)
     reader = spark.readStream.schema(RAW_EXTRACT_SCHEMA)
+    reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
