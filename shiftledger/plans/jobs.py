@@ -115,7 +115,9 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     lines = history.backfill_history(t.hours_snapshots())
     order = [F.col("work_summary_work_date").asc_nulls_last()]
-    return _write_read(spark, lines, "backfilled_history", data_dir, sort_by=order)
+    written = _write_read(spark, lines, "backfilled_history", data_dir, sort_by=order)
+    # Reading files back may pack them in another order; the result is delivered sorted.
+    return written.orderBy(*order)
 
 
 def vanished_days(spark: SparkSession, data_dir: str) -> DataFrame:
