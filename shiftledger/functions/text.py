@@ -17,14 +17,18 @@ MISSING_MARKERS = ("", "NA")
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# Characters trimmed from both ends of text: blank, tab, carriage return, line feed.
+TRIM_CHARS = " \t\r\n"
+
+
 def trim_ws(c) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    """Remove blanks, tabs and line breaks at both ends (a native trim, no regular expression)."""
+    return F.trim(as_col(c), F.lit(TRIM_CHARS))
 
 
 def squish(c) -> Column:
     """Trim both ends and collapse every inner run of white space to one blank."""
-    return trim_ws(F.regexp_replace(as_col(c), r"\s+", " "))
+    return F.trim(F.regexp_replace(as_col(c), r"\s+", " "))
 
 
 def clean_text(c) -> Column:

@@ -41,8 +41,18 @@ def refresh_history(history: DataFrame, raw: DataFrame, n: int = 45,
     """
     m = manifest_df if manifest_df is not None else manifest(raw, n)
     chosen = m.where(F.col("selected")).select("file_path", F.col("rank").alias("priority"))
-    lines = join_on(clean_timecards(raw), chosen, ["file_path"], "inner", null_safe=False)
-    return merge_into_history(history, lines)
+    return merge_into_history(history, lines_of_files(raw, chosen))
+
+
+def lines_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Clean lines of the listed files only, with the files' other columns carried along.
+
+    The raw lines are matched to the (small) file list before parsing, so
+    only the chosen files' lines are parsed, however large the archive grows.
+    """
+    extra = [c for c in files.columns if c != "file_path"]
+    picked = raw.join(files, "file_path", "inner")
+    return clean_timecards(picked, keep={c: F.col(c) for c in extra})
 
 
 def merge_all_snapshots(history: DataFrame, raw: DataFrame,
@@ -50,8 +60,7 @@ def merge_all_snapshots(history: DataFrame, raw: DataFrame,
     """Merge every eligible dated extract file into the base history, newest file best."""
     m = manifest_df if manifest_df is not None else manifest(raw)
     ranked = dated_files(m).select("file_path", F.col("rank").alias("priority"))
-    lines = join_on(clean_timecards(raw), ranked, ["file_path"], "inner", null_safe=False)
-    return merge_into_history(history, lines)
+    return merge_into_history(history, lines_of_files(raw, ranked))
 
 
 def backfill_history(raw: DataFrame, marker: str = "EOM Archive") -> DataFrame:
@@ -124,8 +133,7 @@ def replay_runs(spark: SparkSession, history: DataFrame, raw: DataFrame, first:
     entry_rank = join_on(entry, ranked.select("file_path", F.col("run_date").alias("first_run"), "rank"),
                          ["file_path", "first_run"], "inner", null_safe=False)
 
-    lines = join_on(clean_timecards(raw), files.select("file_path"), ["file_path"], "inner",
-                    null_safe=False)
+    lines = lines_of_files(raw, files.select("file_path"))
     held = history.select(*EMPLOYEE_DAY).distinct()
     fresh = join_on(lines, held, EMPLOYEE_DAY, "left_anti")
     day_files = fresh.select(*EMPLOYEE_DAY, "file_path").distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
+from ..functions.text import trim_ws
 from ..session import checkpoint_dir, configure, table_path
 from ..streaming import departures as departures_stream
 from ..streaming import history as history_stream
@@ -312,7 +313,7 @@ def workgroup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hours per station, workgroup and category, without CHIEF time codes."""
     t = _tables(spark, data_dir)
     base = t.hours_history()
-    tc = F.regexp_replace(F.col("time_code_name"), r"^\s+|\s+$", "")
+    tc = trim_ws("time_code_name")
     kept = base.where(tc.isNotNull() & (tc != "CHIEF"))
     coded = categorize.with_pay_codes(kept.select(*HISTORY_COLUMNS), t.pay_codes(), "inner")
     cat = categorize.with_categories(coded, t.hour_categories(), "inner")
@@ -534,4 +535,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "to_date", "configure", "table_path",
     "DEFAULT_NEWEST", "manifest", "read_by_key", "write_by_key", "write_snapshot", "write_table",
     "EMPLOYEE_DAY", "HISTORY_COLUMNS", "Tables", "analytics", "categorize", "flights", "forecast",
-    "history", "model", "reports", "timecards", "checkpoint_dir", "departures_stream", "history_stream"}]
+    "history", "model", "reports", "timecards", "checkpoint_dir", "trim_ws", "departures_stream", "history_stream"}]

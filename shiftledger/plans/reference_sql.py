@@ -17,7 +17,7 @@ def _with(ctes: list[tuple[str, str]], body: str) -> str:
 
 
 def _trim(c: str) -> str:
-    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({c}, ' ' || chr(9) || chr(13) || chr(10))"
 
 
 def _squish(c: str) -> str:

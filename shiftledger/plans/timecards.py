@@ -65,15 +65,15 @@ def raw_columns() -> list[str]:
 def file_lines(raw: DataFrame, files: DataFrame, rank_col: str = "rank") -> DataFrame:
     """Clean lines of the chosen files, each carrying its file's rank as ``priority``."""
     chosen = files.select("file_path", "file_date", F.col(rank_col).alias("priority"))
-    lines = clean_timecards(raw)
-    return join_on(lines, chosen, ["file_path"], "inner", null_safe=False)
+    picked = raw.join(chosen, "file_path", "inner")
+    return clean_timecards(picked, keep={"file_date": F.col("file_date"), "priority": F.col("priority")})
 
 
 def eligible_lines(raw: DataFrame, manifest_df: DataFrame | None = None) -> DataFrame:
     """Clean lines of files that are not excluded and carry a date, with ``file_date``."""
     m = manifest_df if manifest_df is not None else manifest(raw)
     ok = m.where(~F.col("excluded") & F.col("file_date").isNotNull()).select("file_path", "file_date")
-    return join_on(clean_timecards(raw), ok, ["file_path"], "inner", null_safe=False)
+    return clean_timecards(raw.join(ok, "file_path", "inner"), keep={"file_date": F.col("file_date")})
 
 
 def quarantine(raw: DataFrame, pay_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
