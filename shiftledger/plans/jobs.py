@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import to_date
 from ..functions.text import trim_ws
-from ..session import checkpoint_dir, configure, table_path
+from ..session import checkpoint_dir, configure, materialize, table_path
 from ..streaming import departures as departures_stream
 from ..streaming import history as history_stream
 from ..sources.archive import DEFAULT_NEWEST, manifest
@@ -283,14 +283,15 @@ def total_overtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed date by every category, station and department."""
     t = _tables(spark, data_dir)
-    return reports.report_grid(reports.daily_hours(_lines(spark, data_dir)), t.hour_categories())
+    return reports.report_grid(materialize(reports.daily_hours(_lines(spark, data_dir))), t.hour_categories())
 
 
-def daily_report_frame(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def daily_report_frame(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       lines: DataFrame | None = None) -> DataFrame:
     """The daily report over the refreshed history, written as the exported table and read back."""
     t = _tables(spark, data_dir)
     as_of = to_date(as_of)
-    lines = _report_lines(spark, data_dir)
+    lines = lines if lines is not None else _report_lines(spark, data_dir)
     report = reports.daily_report(lines, t.hour_categories(), _daily_forecast(t), _departures(t), as_of)
     return _write_read(spark, report, "daily_report", data_dir, as_of)
 
@@ -348,15 +349,17 @@ def monthly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_forecast_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report cells whose forecast shows 0 only because the day had no hours."""
     t = _tables(spark, data_dir)
-    report = daily_report_frame(spark, data_dir)
-    day = reports.daily_hours(_report_lines(spark, data_dir))
+    lines = _report_lines(spark, data_dir)
+    report = daily_report_frame(spark, data_dir, lines=lines)
+    day = materialize(reports.daily_hours(lines))
     return reports.lost_forecast_cells(report, _daily_forecast(t), day, reports.total_overtime_daily(day))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report actual hours against categorised lines per station and month."""
-    report = daily_report_frame(spark, data_dir)
-    day = reports.daily_hours(_report_lines(spark, data_dir))
+    lines = _report_lines(spark, data_dir)
+    report = daily_report_frame(spark, data_dir, lines=lines)
+    day = reports.daily_hours(lines)
     return reports.report_reconciliation(report, day)
 
 
@@ -535,4 +538,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "to_date", "configure", "table_path",
     "DEFAULT_NEWEST", "manifest", "read_by_key", "write_by_key", "write_snapshot", "write_table",
     "EMPLOYEE_DAY", "HISTORY_COLUMNS", "Tables", "analytics", "categorize", "flights", "forecast",
-    "history", "model", "reports", "timecards", "checkpoint_dir", "trim_ws", "departures_stream", "history_stream"}]
+    "history", "model", "reports", "timecards", "checkpoint_dir", "trim_ws", "materialize", "departures_stream", "history_stream"}]

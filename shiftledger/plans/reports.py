@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_key, trailing_months_bounds, year_bounds
 from ..operators.aggregates import add_subtotal, daily_hours as hours_by_key, month_to_date, variance_flag
 from ..operators.joins import complete, grid, join_on, patch
+from ..session import materialize
 from ..operators.rules import (
     OVERTIME_CATEGORIES, REPORT_LABELS, TOTAL_OVERTIME, UNFORECAST_CATEGORIES, recode, unrecode,
 )
@@ -74,7 +75,8 @@ def daily_report(lines: DataFrame, categories: DataFrame, forecast_daily: DataFr
     of a station and day and are not additive.
     """
     start, end = trailing_months_bounds(as_of, months)
-    day = daily_hours(lines)
+    day = materialize(daily_hours(lines))
+    forecast_daily = materialize(forecast_daily.select(*FORECAST_JOIN, "forecast_hours"))
     facts = day.unionByName(total_overtime_daily(day).select(*DAY_KEYS, "actual_hours"))
     facts = join_on(facts, forecast_daily.select(*FORECAST_JOIN, "forecast_hours"), FORECAST_JOIN, "left")
     cells = _densify(day, facts, categories, start, end)
@@ -99,7 +101,7 @@ def budget_report(lines: DataFrame, categories: DataFrame, budget_daily: DataFra
                   as_of: dt.date) -> DataFrame:
     """Current-year daily actual against budget, long: one Actual and one Forecast row per cell."""
     start, end = year_bounds(as_of)
-    day = daily_hours(lines)
+    day = materialize(daily_hours(lines))
     facts = join_on(day, budget_daily.select(*FORECAST_JOIN, "forecast_hours"), FORECAST_JOIN, "left")
     cells = _densify(day, facts, categories, start, end)
     return to_measures(cells, "actual_hours", "forecast_hours").select(*LONG_COLUMNS)

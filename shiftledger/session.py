@@ -70,6 +70,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_value
 
 
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used for small aggregates that several branches of a plan read (the
+    daily hours behind a report grid), which Spark would otherwise recompute
+    per branch.  A lost executor re-reads the checkpoint instead of
+    recomputing the whole pipeline.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
