@@ -460,3 +460,205 @@ FROM (SELECT c.employee_id, c.work_summary_work_date, c.file_path, m.file_date,
         AND c.work_summary_work_date IS NOT NULL
       GROUP BY ALL)
 GROUP BY employee_id, work_summary_work_date HAVING count(*) >= 2 AND min(t) <> max(t)""")
+
+_KEYED_PAY = f"""hours_history h
+LEFT JOIN pay_codes p ON {_trim('h.hour_type_name')} IS NOT DISTINCT FROM {_trim('p.hour_type_name')}
+                     AND {_trim('h.time_code_name')} IS NOT DISTINCT FROM {_trim('p.time_code_name')}"""
+
+QUARANTINE_BAD_LINES_SQL = _with([
+    ("q_raw", "SELECT *, work_summary_work_date AS raw_work_date, row_number() OVER () AS rid FROM hours_snapshots"),
+    ("q_trim", "SELECT rid, raw_work_date, file_path, employee_id, work_detail_hours, dept, "
+               + ", ".join(f"{_trim(c)} AS {c}" for c in _TEXT) + " FROM q_raw"),
+    ("q_blank", "SELECT rid, raw_work_date, file_path, employee_id, work_detail_hours, dept, "
+                + ", ".join(f"CASE WHEN {c} IN ('', 'NA') THEN NULL ELSE {c} END AS {c}" for c in _TEXT)
+                + " FROM q_trim"),
+    ("q_date", f"""SELECT *, {_squish('substr(' + _squish('work_summary_work_date') + ', 1, 11)')} AS d11 FROM q_blank"""),
+    ("q_lines", """SELECT *, CASE WHEN regexp_full_match(d11, '[A-Za-z]{3} [0-9]{1,2} [0-9]{4}')
+         THEN try_strptime(d11, '%b %d %Y')::DATE
+         WHEN regexp_full_match(d11, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(d11, '%m/%d/%Y')::DATE
+         END AS work_date FROM q_date"""),
+], f"""
+SELECT file_path, employee_id, raw_work_date, hour_type_name, time_code_name,
+       CASE WHEN employee_id IS NULL THEN 'no employee' WHEN work_date IS NULL THEN 'bad date'
+            WHEN work_detail_hours IS NULL THEN 'no hours' ELSE 'unknown pay code' END AS reason
+FROM q_lines l
+WHERE employee_id IS NULL OR work_date IS NULL OR work_detail_hours IS NULL
+   OR NOT EXISTS (SELECT 1 FROM pay_codes p WHERE {_trim('p.hour_type_name')} = l.hour_type_name
+                  AND {_trim('p.time_code_name')} = l.time_code_name)""")
+
+NEW_EMPLOYEE_DAYS_SQL = _with(CLEAN_CTES + MANIFEST_CTES, f"""
+SELECT c.file_path, c.employee_id, c.work_summary_work_date, count(*)::BIGINT AS lines,
+       CASE WHEN count(c.work_detail_hours) = count(*) THEN {_EXACT.format(h='c.work_detail_hours')} END AS hours
+FROM clean_timecards c JOIN snapshot_manifest m USING (file_path)
+WHERE m.selected AND NOT EXISTS (SELECT 1 FROM hours_history b
+      WHERE b.employee_id IS NOT DISTINCT FROM c.employee_id
+        AND b.work_summary_work_date IS NOT DISTINCT FROM c.work_summary_work_date)
+GROUP BY ALL""")
+
+VANISHED_DAYS_SQL = _with(REFRESH_CTES, """
+SELECT employee_id, work_summary_work_date, arg_min(file_path, (-epoch(file_date), file_path)) AS newest_file,
+       count(*)::BIGINT AS files
+FROM (SELECT DISTINCT c.employee_id, c.work_summary_work_date, c.file_path, m.file_date
+      FROM clean_timecards c JOIN snapshot_manifest m USING (file_path)
+      WHERE NOT m.excluded AND m.file_date IS NOT NULL AND c.employee_id IS NOT NULL
+        AND c.work_summary_work_date IS NOT NULL) a
+WHERE NOT EXISTS (SELECT 1 FROM refresh_history r WHERE r.employee_id = a.employee_id
+                  AND r.work_summary_work_date = a.work_summary_work_date)
+GROUP BY employee_id, work_summary_work_date""")
+
+BACKFILL_HISTORY_SQL = _with(CLEAN_CTES, f"""
+SELECT {HISTORY_COLS} FROM clean_timecards WHERE contains(file_path, 'EOM Archive')""")
+
+JOB_TITLE_DEPARTMENTS_SQL = f"""
+SELECT job_desc, {_DEPARTMENT_RULE} AS department, count(*)::BIGINT AS lines FROM (
+  SELECT {_trim('job_desc')} AS job_desc FROM hours_history
+  UNION ALL SELECT {_trim('job_desc')} FROM hours_snapshots) WHERE job_desc IS NOT NULL GROUP BY job_desc"""
+
+PAY_CODE_CONFLICTS_SQL = f"""
+SELECT ht AS hour_type_name, tc AS time_code_name, count(*)::BIGINT AS rows,
+       array_to_string(list_sort(list_distinct(list(code_key))), ',') AS keys
+FROM (SELECT upper({_trim('hour_type_name')}) AS ht, upper({_trim('time_code_name')}) AS tc, code_key,
+             code_key IN (SELECT CAST(key AS VARCHAR) FROM hour_categories) AS mapped FROM pay_codes)
+GROUP BY ht, tc HAVING count(*) > 1 OR NOT bool_or(mapped)"""
+
+BUDGET_VS_FORECAST_SQL = _with(DAILY_FORECAST_CTES + DAILY_BUDGET_CTES, """
+SELECT COALESCE(f.station, b.station) AS station, COALESCE(f.department, b.department) AS department,
+       COALESCE(f.year_month, b.year_month) AS year_month, COALESCE(f.as_task_bins, b.as_task_bins) AS as_task_bins,
+       f.forecast_hours, b.forecast_hours AS budget_hours, f.forecast_hours - b.forecast_hours AS difference
+FROM (SELECT * FROM daily_forecast WHERE as_task_bins IN ('Regular Hours', 'Sick Leave', 'Training', 'Vacation')) f
+FULL OUTER JOIN (SELECT * FROM daily_budget WHERE as_task_bins IN ('Regular Hours', 'Sick Leave', 'Training', 'Vacation')) b
+  ON f.station IS NOT DISTINCT FROM b.station AND f.department IS NOT DISTINCT FROM b.department
+ AND f.year_month IS NOT DISTINCT FROM b.year_month AND f.as_task_bins IS NOT DISTINCT FROM b.as_task_bins""")
+
+HOURS_PER_DEPARTURE_SQL = _with(DAILY_HOURS_CTES + DEPARTURES_CTES, """
+SELECT w.work_summary_work_date, w.station, w.worked_hours, d.dep_flights_per_day AS departures,
+       w.worked_hours / d.dep_flights_per_day AS hours_per_departure
+FROM (SELECT work_summary_work_date, station, sum(actual_hours)::BIGINT AS worked_hours FROM daily_hours
+      WHERE broad_cat = 'Worked Hours' GROUP BY ALL) w
+JOIN daily_departures d ON w.work_summary_work_date = d.work_summary_work_date AND w.station = d.station""")
+
+TOP_OVERTIME_EMPLOYEES_SQL = _with(CATEGORIZE_CTES, """
+SELECT station, position::INTEGER AS position, employee_id, overtime_hours FROM (
+  SELECT station, employee_id, CAST(h AS DOUBLE) AS overtime_hours,
+         row_number() OVER (PARTITION BY station ORDER BY h DESC NULLS LAST, employee_id ASC NULLS LAST) AS position
+  FROM (SELECT station, employee_id, sum(CAST(work_detail_hours AS DECIMAL(20,6))) AS h FROM categorize_lines
+        WHERE as_task_bins IN ('Overtime 1.5', 'Overtime 2.0') GROUP BY ALL)) WHERE position <= 10""")
+
+ROLLING_SICK_RATE_SQL = _with(CATEGORIZE_CTES, """
+SELECT a.station, a.work_summary_work_date, CAST(sum(b.s) AS DOUBLE) AS sick_28, CAST(sum(b.t) AS DOUBLE) AS total_28,
+       CASE WHEN sum(b.t) <> 0 THEN CAST(sum(b.s) AS DOUBLE) / CAST(sum(b.t) AS DOUBLE) END AS sick_rate
+FROM (SELECT station, work_summary_work_date,
+             COALESCE(sum(CAST(work_detail_hours AS DECIMAL(20,6))), 0) AS t,
+             COALESCE(sum(CAST(work_detail_hours AS DECIMAL(20,6))) FILTER (WHERE as_task_bins = 'Sick Leave'), 0) AS s
+      FROM categorize_lines GROUP BY ALL) a
+JOIN (SELECT station, work_summary_work_date,
+             COALESCE(sum(CAST(work_detail_hours AS DECIMAL(20,6))), 0) AS t,
+             COALESCE(sum(CAST(work_detail_hours AS DECIMAL(20,6))) FILTER (WHERE as_task_bins = 'Sick Leave'), 0) AS s
+      FROM categorize_lines GROUP BY ALL) b
+  ON a.station = b.station AND b.work_summary_work_date BETWEEN a.work_summary_work_date - 27 AND a.work_summary_work_date
+GROUP BY a.station, a.work_summary_work_date""")
+
+YEAR_OVER_YEAR_HOURS_SQL = _with(CATEGORIZE_CTES + [("yy", """
+SELECT station, department, as_task_bins, year_month, sum(CAST(work_detail_hours AS DECIMAL(20,6))) AS h
+FROM categorize_lines GROUP BY ALL""")], """
+SELECT a.station, a.department, a.as_task_bins, a.year_month, CAST(a.h AS DOUBLE) AS hours,
+       CAST(b.h AS DOUBLE) AS prior_hours,
+       CASE WHEN b.h <> 0 THEN CAST(a.h - b.h AS DOUBLE) / CAST(b.h AS DOUBLE) END AS change_pct
+FROM yy a LEFT JOIN yy b ON a.station IS NOT DISTINCT FROM b.station AND a.department IS NOT DISTINCT FROM b.department
+ AND a.as_task_bins IS NOT DISTINCT FROM b.as_task_bins
+ AND b.year_month = strftime(strptime(a.year_month || '-01', '%Y-%m-%d') - INTERVAL 12 MONTH, '%Y-%m')""")
+
+STATION_OVERTIME_RANK_SQL = _with(CATEGORIZE_CTES, """
+SELECT year_month, station, worked_hours, overtime_hours, overtime_share,
+       CASE WHEN overtime_share IS NOT NULL THEN (rank() OVER (PARTITION BY year_month
+            ORDER BY overtime_share DESC NULLS LAST))::INTEGER END AS rank
+FROM (SELECT year_month, station, CAST(w AS DOUBLE) AS worked_hours, CAST(o AS DOUBLE) AS overtime_hours,
+             CASE WHEN w <> 0 THEN CAST(o AS DOUBLE) / CAST(w AS DOUBLE) END AS overtime_share
+      FROM (SELECT year_month, station, sum(CAST(work_detail_hours AS DECIMAL(20,6))) AS w,
+                   sum(CAST(work_detail_hours AS DECIMAL(20,6))) FILTER (WHERE as_task_bins IN ('Overtime 1.5', 'Overtime 2.0')) AS o
+            FROM categorize_lines WHERE broad_cat = 'Worked Hours' GROUP BY ALL))""")
+
+MONTHLY_HOURS_ROLLUP_SQL = _with(CATEGORIZE_CTES, """
+SELECT year_month, 3 - (grouping(station) + grouping(broad_cat) + grouping(as_task_bins))::INTEGER AS level,
+       station, broad_cat, as_task_bins, CAST(sum(CAST(work_detail_hours AS DECIMAL(20,6))) AS DOUBLE) AS hours,
+       count(*)::BIGINT AS lines
+FROM categorize_lines GROUP BY GROUPING SETS ((year_month, station, broad_cat, as_task_bins),
+     (year_month, station, broad_cat), (year_month, station), (year_month))""")
+
+LONG_SHIFT_ALERTS_SQL = _with(CATEGORIZE_CTES, """
+SELECT employee_id, work_summary_work_date, worked_hours, stations FROM (
+  SELECT employee_id, work_summary_work_date,
+         CAST(COALESCE(sum(CAST(work_detail_hours AS DECIMAL(20,6))) FILTER (WHERE broad_cat = 'Worked Hours'), 0) AS DOUBLE) AS worked_hours,
+         array_to_string(list_sort(list_distinct(list(station))), ',') AS stations
+  FROM categorize_lines GROUP BY ALL) WHERE worked_hours > 16""")
+
+_WORKED_DAYS = """
+SELECT employee_id, work_summary_work_date FROM categorize_lines WHERE employee_id IS NOT NULL
+GROUP BY ALL HAVING COALESCE(sum(CAST(work_detail_hours AS DECIMAL(20,6))) FILTER (WHERE broad_cat = 'Worked Hours'), 0) > 0"""
+
+CONSECUTIVE_WORK_DAYS_SQL = _with(CATEGORIZE_CTES + [
+    ("cw_days", _WORKED_DAYS),
+    ("cw_runs", """SELECT employee_id, count(*) AS n, min(work_summary_work_date) AS s, max(work_summary_work_date) AS e
+FROM (SELECT *, work_summary_work_date - (row_number() OVER (PARTITION BY employee_id
+      ORDER BY work_summary_work_date))::INTEGER AS g FROM cw_days) GROUP BY employee_id, g""")], """
+SELECT employee_id, arg_max(n, (n, -epoch(s)))::INTEGER AS longest_run, arg_max(s, (n, -epoch(s))) AS run_start,
+       arg_max(e, (n, -epoch(s))) AS run_end FROM cw_runs GROUP BY employee_id""")
+
+ABSENCE_STREAKS_SQL = _with(CATEGORIZE_CTES + [("ab_days", """
+SELECT employee_id, work_summary_work_date, sum(CAST(work_detail_hours AS DECIMAL(20,6))) AS h FROM categorize_lines
+WHERE as_task_bins = 'Sick Leave' AND employee_id IS NOT NULL GROUP BY ALL""")], """
+SELECT employee_id, min(work_summary_work_date) AS streak_start, max(work_summary_work_date) AS streak_end,
+       count(*)::INTEGER AS days, CAST(sum(h) AS DOUBLE) AS sick_hours
+FROM (SELECT *, work_summary_work_date - (row_number() OVER (PARTITION BY employee_id
+      ORDER BY work_summary_work_date))::INTEGER AS g FROM ab_days) GROUP BY employee_id, g""")
+
+EMPLOYEE_DEPARTMENT_HISTORY_SQL = """
+SELECT employee_id, dept, min(work_summary_work_date) AS first_date, max(work_summary_work_date) AS last_date,
+       count(*)::BIGINT AS dates
+FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY work_summary_work_date, dept NULLS LAST)
+              - row_number() OVER (PARTITION BY employee_id, dept ORDER BY work_summary_work_date) AS g
+      FROM (SELECT DISTINCT employee_id, work_summary_work_date, dept FROM hours_history))
+GROUP BY employee_id, dept, g"""
+
+MONTHLY_ACTUAL_VS_FORECAST_SQL = _with(DAILY_REPORT_CTES, """
+SELECT station, department, as_task_bins, year_month, sum(actual_hours)::BIGINT AS actual,
+       sum(forecast_hours)::BIGINT AS forecast, (sum(actual_hours) - sum(forecast_hours))::BIGINT AS variance,
+       CASE WHEN sum(forecast_hours) <> 0 THEN (sum(actual_hours) - sum(forecast_hours)) / sum(forecast_hours) END
+         AS variance_pct, count(*)::BIGINT AS days
+FROM daily_report GROUP BY ALL""")
+
+MTD_REPORT_SQL = _with(DAILY_REPORT_CTES + [("mt_long", """
+SELECT work_summary_work_date, as_task_bins, broad_cat, station, department, year_month, date_data,
+       dep_flights_per_day, 'Actual Hours' AS measure, actual_hours AS hours FROM daily_report
+UNION ALL
+SELECT work_summary_work_date, as_task_bins, broad_cat, station, department, year_month, date_data,
+       dep_flights_per_day, 'Forecast Hours', forecast_hours FROM daily_report""")], """
+SELECT a.*,
+  CASE WHEN sum(CASE WHEN hours IS NULL THEN 1 ELSE 0 END) OVER w = 0
+       THEN round_even(sum(CAST(hours AS DECIMAL(20,6))) OVER w, 0)::BIGINT END AS mtd,
+  CASE WHEN measure = 'Forecast Hours' THEN 'black'
+       WHEN hours IS NULL OR f IS NULL THEN NULL WHEN hours > f THEN 'red' ELSE 'black' END AS red_black
+FROM (SELECT *, max(CASE WHEN measure = 'Forecast Hours' THEN hours END) OVER (PARTITION BY station, as_task_bins,
+             department, broad_cat, work_summary_work_date) AS f FROM mt_long) a
+WINDOW w AS (PARTITION BY station, as_task_bins, department, broad_cat, year_month, measure
+             ORDER BY work_summary_work_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
+STREAMING_DAILY_HOURS_SQL = _with(MERGE_ALL_CTES + [
+    ("sd_lines", _categorize("merge_all_snapshots")), ("sd_day", _daily_hours("sd_lines"))], "SELECT * FROM sd_day")
+
+OVERTIME_SPIKES_SQL = _with(TOTAL_OVERTIME_CTES + [("os_ot", """
+SELECT station, work_summary_work_date, sum(actual_hours)::BIGINT AS ot FROM total_overtime_daily GROUP BY ALL""")], """
+SELECT a.station, a.work_summary_work_date, a.ot AS ot_hours, avg(b.ot) AS baseline_mean, stddev_samp(b.ot) AS baseline_sd
+FROM os_ot a JOIN os_ot b ON a.station = b.station AND b.ot IS NOT NULL
+ AND a.work_summary_work_date - b.work_summary_work_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+GROUP BY a.station, a.work_summary_work_date, a.ot
+HAVING count(*) >= 4 AND a.ot > avg(b.ot) + 3 * stddev_samp(b.ot)""")
+
+REPORT_RECONCILIATION_SQL = _with(DAILY_REPORT_CTES, """
+SELECT r.station, r.year_month, r.report_hours, COALESCE(l.line_hours, 0)::BIGINT AS line_hours,
+       (r.report_hours - COALESCE(l.line_hours, 0))::BIGINT AS difference
+FROM (SELECT station, year_month, sum(actual_hours)::BIGINT AS report_hours FROM daily_report
+      WHERE as_task_bins <> 'Total OT' GROUP BY ALL) r
+LEFT JOIN (SELECT station, year_month, sum(COALESCE(actual_hours, 0))::BIGINT AS line_hours FROM rp_day
+           WHERE work_summary_work_date IN (SELECT work_summary_work_date FROM daily_report) GROUP BY ALL) l
+  ON r.station = l.station AND r.year_month = l.year_month""")

@@ -39,6 +39,28 @@ CASES = {
     "forecast_duplicate_rows": ref.FORECAST_DUPLICATE_ROWS_SQL,
     "detail_hours_mismatch": ref.DETAIL_HOURS_MISMATCH_SQL,
     "snapshot_corrections": ref.SNAPSHOT_CORRECTIONS_SQL,
+    "quarantine_bad_lines": ref.QUARANTINE_BAD_LINES_SQL,
+    "new_employee_days": ref.NEW_EMPLOYEE_DAYS_SQL,
+    "vanished_days": ref.VANISHED_DAYS_SQL,
+    "backfill_history": ref.BACKFILL_HISTORY_SQL,
+    "job_title_departments": ref.JOB_TITLE_DEPARTMENTS_SQL,
+    "pay_code_conflicts": ref.PAY_CODE_CONFLICTS_SQL,
+    "budget_vs_forecast": ref.BUDGET_VS_FORECAST_SQL,
+    "hours_per_departure": ref.HOURS_PER_DEPARTURE_SQL,
+    "top_overtime_employees": ref.TOP_OVERTIME_EMPLOYEES_SQL,
+    "rolling_sick_rate": ref.ROLLING_SICK_RATE_SQL,
+    "year_over_year_hours": ref.YEAR_OVER_YEAR_HOURS_SQL,
+    "station_overtime_rank": ref.STATION_OVERTIME_RANK_SQL,
+    "monthly_hours_rollup": ref.MONTHLY_HOURS_ROLLUP_SQL,
+    "long_shift_alerts": ref.LONG_SHIFT_ALERTS_SQL,
+    "consecutive_work_days": ref.CONSECUTIVE_WORK_DAYS_SQL,
+    "absence_streaks": ref.ABSENCE_STREAKS_SQL,
+    "employee_department_history": ref.EMPLOYEE_DEPARTMENT_HISTORY_SQL,
+    "monthly_actual_vs_forecast": ref.MONTHLY_ACTUAL_VS_FORECAST_SQL,
+    "mtd_report": ref.MTD_REPORT_SQL,
+    "streaming_daily_hours": ref.STREAMING_DAILY_HOURS_SQL,
+    "overtime_spikes": ref.OVERTIME_SPIKES_SQL,
+    "report_reconciliation": ref.REPORT_RECONCILIATION_SQL,
 }
 
 
