@@ -27,8 +27,14 @@ def trim_ws(c) -> Column:
 
 
 def squish(c) -> Column:
-    """Trim both ends and collapse every inner run of white space to one blank."""
-    return F.trim(F.regexp_replace(as_col(c), r"\s+", " "))
+    """Trim both ends and collapse every inner run of white space to one blank.
+
+    The regular expression runs only on values that hold a run of blanks or
+    another white-space character; the rest only need trimming.
+    """
+    col = as_col(c)
+    needs = col.contains("  ") | col.contains("\t") | col.contains("\n") | col.contains("\r")
+    return F.when(needs, F.trim(F.regexp_replace(col, r"\s+", " "))).otherwise(F.trim(col))
 
 
 def clean_text(c) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_on, keep_best_source
+from ..session import materialize
 from ..sources.archive import dated_files, manifest
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS
 from .timecards import clean_timecards, eligible_lines
@@ -27,7 +28,10 @@ def merge_into_history(history: DataFrame, lines: DataFrame, priority: str = "pr
     """
     markers = history.select(*EMPLOYEE_DAY).distinct().withColumn(priority, F.lit(0))
     markers = markers.withColumn(priority, F.col(priority).cast(lines.schema[priority].dataType))
-    fresh = keep_best_source(lines.select(*HISTORY_COLUMNS, priority), EMPLOYEE_DAY, priority, markers)
+    # The files' parsed lines feed both the per-day contest and the final lines; computing
+    # them once (they are bounded by the chosen files) avoids parsing the extracts twice.
+    parsed = materialize(lines.select(*HISTORY_COLUMNS, priority))
+    fresh = keep_best_source(parsed, EMPLOYEE_DAY, priority, markers)
     return history.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS))
 
 
