@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,15 +72,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
-
-    Used for small aggregates that several branches of a plan read (the
-    daily hours behind a report grid), which Spark would otherwise recompute
-    per branch.  A lost executor re-reads the checkpoint instead of
-    recomputing the whole pipeline.
+    """Compute ``df`` once into a table under the checkpoint folder and read it back.
+
+    Used for data that several branches of a plan read (the daily hours
+    behind a report grid, the parsed lines of the chosen extract files),
+    which Spark would otherwise recompute per branch.  Writing a table
+    computes it exactly once (a reliable RDD checkpoint would compute it a
+    second time to save it) and cuts the lineage, so a lost executor
+    re-reads the table instead of recomputing the pipeline.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
