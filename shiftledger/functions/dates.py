@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,6 +101,27 @@ def parse_month_header(c) -> Column:
     return F.try_to_date(F.concat_ws(" ", F.lit("1"), mon, yr4), "d MMM yyyy")
 
 
+# English month abbreviations, January first, as month headers spell them.
+MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def month_of_header(name: str) -> dt.date | None:
+    """First day of the month a header names, by the rules of ``parse_month_header``.
+
+    For column names, which are schema metadata: parsing them once while
+    building the plan keeps per-row work down to a constant lookup.
+    """
+    h = name.strip(" ").lower()
+    m = re.fullmatch(r"([a-z]{3})[_-]([0-9]{2}|[0-9]{4})", h) or re.fullmatch(r"y?([0-9]{2})[_-]([a-z]{3})", h)
+    if m is None:
+        return None
+    mon, yr = (m.group(1), m.group(2)) if m.group(1).isalpha() else (m.group(2), m.group(1))
+    if mon not in MONTH_ABBREVIATIONS:
+        return None
+    year = int("20" + yr if len(yr) == 2 else yr)
+    return dt.date(year, MONTH_ABBREVIATIONS.index(mon) + 1, 1) if year >= 1 else None
+
+
 def trailing_months_bounds(as_of: dt.date, months: int = 12) -> tuple[dt.date, dt.date]:
     """First and last day of the window of ``months`` calendar months ending with ``as_of``'s month."""
     first = as_of.replace(day=1)

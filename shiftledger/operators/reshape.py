@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import calendar
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import days_in_month, month_key, parse_month_header
+from ..functions.dates import month_of_header
 
 
 def stack(frames, allow_missing: bool = True) -> DataFrame:
@@ -27,15 +28,20 @@ def unpivot_months(df: DataFrame, ids, value_type: str = "string",
                    header: str = "header", value: str = "value") -> DataFrame:
     """One row per input row and month column, null cells kept.
 
-    Adds ``year_month`` (``yyyy-MM``) and ``days_in_month`` parsed from the header.
+    Adds ``year_month`` (``yyyy-MM``) and ``days_in_month`` for the header.
+    The headers are column names, so they are parsed once while the plan is
+    built and each row only looks its header up in a constant map.
     """
     months = month_columns(df)
     long = df.select(*ids, *[F.col(m).cast(value_type).alias(m) for m in months]) \
              .unpivot(list(ids), months, header, value)
-    first_day = parse_month_header(F.col(header))
+    firsts = {m: month_of_header(m) for m in months}
+    month_of = F.create_map(*[F.lit(x) for m, d in firsts.items() for x in (m, d and d.strftime("%Y-%m"))])
+    days_of = F.create_map(*[F.lit(x) for m, d in firsts.items()
+                             for x in (m, d and calendar.monthrange(d.year, d.month)[1])])
     return long.withColumns({
-        "year_month": month_key(first_day),
-        "days_in_month": days_in_month(first_day),
+        "year_month": month_of[F.col(header)].cast("string"),
+        "days_in_month": days_of[F.col(header)].cast("int"),
     })
 
 

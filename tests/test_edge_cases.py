@@ -6,7 +6,7 @@ import datetime as dt
 
 
 from shiftledger.functions import dates, text
-from shiftledger.operators import aggregates, rules
+from shiftledger.operators import aggregates, reshape, rules
 from shiftledger.sources.archive import manifest
 
 
@@ -41,6 +41,21 @@ def test_month_headers(spark):
     assert got == ["2024-01", "2025-01", "2024-01", "2025-12", "2024-02", None]
 
 
+def test_header_parsed_at_plan_time_agrees_with_column_function(spark):
+    headers = ["y24_jan", "jan_25", "jan_2024", "Dec-25", "24-Feb", "total", "xyz_25", "y24_abc",
+               "FEB_2028", "feb-29", "sep_2024", "jan_25x", "ja_25", "y2_jan", "May-2031"]
+    got = _one(spark, dates.month_key(dates.parse_month_header("v")), headers)
+    want = [d and d.strftime("%Y-%m") for d in map(dates.month_of_header, headers)]
+    assert got == want
+
+
+def test_unpivot_months_days_in_month(spark):
+    df = spark.createDataFrame([("A", "1", None, "3")], "k string, feb_2024 string, `Feb-25` string, xyz_25 string")
+    rows = reshape.unpivot_months(df, ["k"]).orderBy("header").collect()
+    assert [(r.header, r.year_month, r.days_in_month, r.value) for r in rows] == [
+        ("Feb-25", "2025-02", 28, None), ("feb_2024", "2024-02", 29, "1"), ("xyz_25", None, None, "3")]
+
+
 def test_last_rule_wins_and_missing_values_erase(spark):
     df = spark.createDataFrame([("Ramp Agent", "K1"), ("Line Ramp", "K1"), ("Ramp Agent", None),
                                 ("CSR", "XHB900117OPSAG"), ("Pilot", "K1")], "job_desc string, job_key string")
