@@ -147,10 +147,13 @@ def replay_runs(spark: SparkSession, history: DataFrame, raw: DataFrame, first:
         F.min_by(F.struct("file_path", "first_run"), F.struct("first_run", "rank")).alias("b"))
     best = best.select(*EMPLOYEE_DAY, F.col("b.file_path").alias("file_path"),
                        F.col("b.first_run").alias("entered"))
-    added = join_on(fresh, best, EMPLOYEE_DAY + ["file_path"], "inner")
+    # Written once: both the final history and the per-run counts read it.
+    added = materialize(join_on(fresh, best, EMPLOYEE_DAY + ["file_path"], "inner")
+                        .select(*HISTORY_COLUMNS, "entered"))
 
-    base_rows = history.count()
-    base_days = held.count()
+    base = history.agg(F.count(F.lit(1)).alias("rows"),
+                       F.count_distinct(F.struct(*EMPLOYEE_DAY)).alias("days")).first()
+    base_rows, base_days = base["rows"], base["days"]
     per_run = added.groupBy("entered").agg(
         F.count(F.lit(1)).alias("rows_added"),
         F.countDistinct(F.struct(*EMPLOYEE_DAY)).alias("days_added"))
