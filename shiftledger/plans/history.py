@@ -56,7 +56,7 @@ def lines_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
     """
     extra = [c for c in files.columns if c != "file_path"]
     picked = raw.join(files, "file_path", "inner")
-    return clean_timecards(picked, keep={c: F.col(c) for c in extra})
+    return clean_timecards(picked, keep={c: F.col(c) for c in extra}, scan=raw)
 
 
 def merge_all_snapshots(history: DataFrame, raw: DataFrame,
