@@ -76,7 +76,9 @@ def daily_report(lines: DataFrame, categories: DataFrame, forecast_daily: DataFr
     """
     start, end = trailing_months_bounds(as_of, months)
     day = materialize(daily_hours(lines))
-    forecast_daily = materialize(forecast_daily.select(*FORECAST_JOIN, "forecast_hours"))
+    # One row per station, department, category and month: small, so it is
+    # recomputed for its two readers rather than written out.
+    forecast_daily = forecast_daily.select(*FORECAST_JOIN, "forecast_hours")
     facts = day.unionByName(total_overtime_daily(day).select(*DAY_KEYS, "actual_hours"))
     facts = join_on(facts, forecast_daily.select(*FORECAST_JOIN, "forecast_hours"), FORECAST_JOIN, "left")
     cells = _densify(day, facts, categories, start, end)
