@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shiftledger.llm.exchange import answers, into_blocks, rows_of, send, send_again, texts_of, unpacked
+from shiftledger.llm.exchange import answers, block_count, into_blocks, rows_of, send, send_again, texts_of, unpacked
 from shiftledger.llm.hashing import chunks, found_in, window_hashes, word_codes
 
 #: A word with the blanks behind it.
@@ -52,8 +52,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, blocks: int
     """
     period = max(p for p in COVERS if p <= max(1, (window + 1) // 2))
     cover, width = np.isin(np.arange(period), COVERS[period]), window - period + 1
-    docs = into_blocks(documents, blocks)
-    buckets = blocks or 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = block_count(documents, blocks)
+    docs = into_blocks(documents, buckets)
 
     def anchors(codes: np.ndarray, before: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = (np.arange(len(codes)) - before[owner]) % period

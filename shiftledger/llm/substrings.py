@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftledger.llm.exchange import MESSAGE, answers, into_blocks, packed, rows_of, texts_of
+from shiftledger.llm.exchange import MESSAGE, answers, block_count, into_blocks, packed, rows_of, texts_of, unpacked
 from shiftledger.llm.hashing import found_in, mix
 
 #: Length in bytes of the strings that form the first buckets.
@@ -89,8 +89,8 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
     standing for its copies. Bucket identifiers are 64-bit hashes, so they
     agree between machines without a global sort.
     """
-    docs = into_blocks(documents, blocks)
-    buckets = blocks or 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = block_count(documents, blocks)
+    docs = into_blocks(documents, buckets)
 
     def places(key: tuple[pa.Scalar, ...], start: int, at: np.ndarray) -> np.ndarray:
         return (key[0].as_py() << 40) + start + at
@@ -111,10 +111,7 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
         return copied, stands & found_in(keys, piece.gram)[0]
 
     def split(got: pa.Table, step: int) -> tuple[np.ndarray, np.ndarray]:
-        own = got.filter(pc.equal(got["step"], step))
-        keys = np.frombuffer(b"".join(own["keys"].to_pylist()), dtype=np.uint64)
-        order = np.argsort(keys)
-        return keys[order], np.frombuffer(b"".join(own["low"].to_pylist()), dtype=np.int64)[order]
+        return unpacked(got.filter(pc.equal(got["step"], step)))
 
     def covered(first: np.ndarray, last: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
         edges = np.bincount(first[chosen], minlength=size + 1) - np.bincount(last[chosen] + 1, minlength=size + 1)
