@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.exchange import NO_ID
-from shiftledger.llm.hashing import chunks, mix, window_hashes, word_codes
+from shiftledger.llm.hashing import chunks, found_in, mix, window_hashes, word_codes
 
 #: Items that are sought in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
@@ -36,18 +36,18 @@ def walk_keys(windows: np.ndarray) -> np.ndarray:
     a key is a sample of the notes. Windows are rows of word hashes, equally long.
     """
     count, length = windows.shape
-    steps, rows = 3 * length, np.arange(count)
+    steps, rows = 3 * length, np.arange(count)[:, None]
     padded = np.concatenate([windows, np.zeros((count, 1), dtype=np.uint64)], axis=1)
-    keys = np.zeros((count, WALKS), dtype=np.uint64)
+    keys, at = np.zeros((count, WALKS), dtype=np.uint64), np.zeros((count, WALKS), dtype=np.int64)
+    noted = np.zeros((steps, WALKS), dtype=bool)
     for walk in range(WALKS):
-        chosen = set(np.random.Generator(np.random.PCG64([walk, length])).choice(steps, SAMPLED, replace=False).tolist())
-        at = np.zeros(count, dtype=np.int64)
-        for step in range(max(chosen) + 1):
-            word = padded[rows, at]
-            if step in chosen:
-                keys[:, walk] = mix(keys[:, walk] + word)
-            move = (word ^ np.uint64(0x9E3779B97F4A7C15 * (steps * walk + step + 1) % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
-            at = np.minimum(at + (move >> np.uint64(63)).astype(np.int64), length)
+        noted[np.random.Generator(np.random.PCG64([walk, length])).choice(steps, SAMPLED, replace=False), walk] = True
+    for step in range(steps):
+        word = padded[rows, at]
+        if noted[step].any():
+            keys[:, noted[step]] = mix(keys[:, noted[step]] + word[:, noted[step]])
+        coins = mix(np.arange(step * WALKS + 1, (step + 1) * WALKS + 1, dtype=np.uint64))
+        at = np.minimum(at + (((word ^ coins) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(63)).astype(np.int64), length)
     return keys
 
 
@@ -92,34 +92,38 @@ class _Items:
         items, starts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for width, (hashes, item, offset) in self.pieces.items():
             own = window_hashes(codes, width)
-            low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
-            at = np.flatnonzero(high > low)
-            sizes = (high - low)[at]
-            piece = np.repeat(low[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            at = np.flatnonzero(found_in(hashes, own)[0])
+            low = np.searchsorted(hashes, own[at])
+            sizes = np.searchsorted(hashes, own[at], side="right") - low
+            piece = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             items.append(item[piece])
             starts.append(np.repeat(at, sizes) - offset[piece])
         return np.concatenate(items), np.concatenate(starts)
 
 
-def _matches(items: _Items, codes: np.ndarray, before: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+def _matches(items: _Items, texts: list[bytes]) -> dict[tuple[int, int], tuple[int, int]]:
     """For each (text, item) found among the texts: the fewest edits, and the word where that match ends."""
-    item, start = items.windows(codes)
+    found = []
+    for a, b in chunks(texts):
+        codes, before = word_codes(texts[a:b])
+        for item, start in np.unique(np.stack(items.windows(codes), axis=1), axis=0).tolist():
+            text = int(np.searchsorted(before, min(max(start + items.sizes[item] // 2, 0), len(codes) - 1), side="right")) - 1
+            slack, first = items.edits[item], int(before[text])
+            low, high = max(start - slack, first), min(start + int(items.sizes[item]) + slack, int(before[text + 1]))
+            found.append((item, a + text, low - first, start - low, codes[low:high].copy()))
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for length in np.unique(items.sizes[item]):
-        own = np.unique(np.stack([item, start], axis=1)[items.sizes[item] == length], axis=0)
-        for a in range(0, len(own), 4096):
-            which, first = own[a : a + 4096].T
-            at = first[:, None] + np.arange(length)
-            inside = (at >= 0) & (at < len(codes))
-            keys = walk_keys(np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], np.uint64(0)))
-            met = (keys == np.array([items.keys[i] for i in which])).any(axis=1)
-            for i, begin in zip(which[met].tolist(), first[met].tolist(), strict=True):
-                middle = min(max(begin + int(length) // 2, 0), len(codes) - 1)
-                text = int(np.searchsorted(before, middle, side="right")) - 1
-                low = max(begin - items.edits[i], int(before[text]))
-                edits, end = edit_distance(items.words[i], codes[low : min(begin + int(length) + items.edits[i], int(before[text + 1]))])
-                if edits <= items.edits[i]:
-                    best[text, i] = min(best.get((text, i), (edits, NO_ID)), (edits, low + end - int(before[text])))
+    for length in {int(items.sizes[f[0]]) for f in found}:
+        own = [f for f in found if items.sizes[f[0]] == length]
+        for part in (own[i : i + 4096] for i in range(0, len(own), 4096)):
+            windows = np.zeros((len(part), length), dtype=np.uint64)
+            for row, (_, _, _, skip, words) in zip(windows, part, strict=True):
+                inside = words[max(skip, 0) :][:length]
+                row[: len(inside)] = inside
+            met = (walk_keys(windows) == np.array([items.keys[f[0]] for f in part])).any(axis=1)
+            for item, text, low, _, words in (part[i] for i in np.flatnonzero(met)):
+                edits, end = edit_distance(items.words[item], words)
+                if edits <= items.edits[item]:
+                    best[text, item] = min(best.get((text, item), (edits, NO_ID)), (edits, low + end))
     return best
 
 
@@ -148,10 +152,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sought = _Items(own, percent)
             for batch in batches:
-                texts, ids, out = [plain(text) for text in batch["text"].to_pylist()], batch["doc_id"].to_pylist(), []
-                for a, b in chunks(texts):
-                    found = _matches(sought, *word_codes(texts[a:b]))
-                    out += [(ids[a + text], sought.ids[item], edits, end) for (text, item), (edits, end) in found.items()]
+                ids, found = batch["doc_id"].to_pylist(), _matches(sought, [plain(text) for text in batch["text"].to_pylist()])
+                out = [(ids[text], sought.ids[item], edits, end) for (text, item), (edits, end) in found.items()]
                 columns = zip(*out, strict=True) if out else [[]] * 4
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "edits", "end_word"])
 
