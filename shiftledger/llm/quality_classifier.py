@@ -31,10 +31,10 @@ class Scorer(NamedTuple):
     bias: np.ndarray
 
     def probabilities(self, features: list[np.ndarray]) -> np.ndarray:
-        """For each document: how likely it is unreadable, and abusive."""
+        """For each document: how likely it is unreadable, and abusive; not at all without features."""
         total = np.tile(self.bias, (len(features), 1))
         for row, own in enumerate(features):
-            total[row] += self.weights[np.isin(self.buckets, own, assume_unique=True)].sum(axis=0)
+            total[row] += self.weights[np.isin(self.buckets, own, assume_unique=True)].sum(axis=0) if len(own) else -np.inf
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
