@@ -19,6 +19,8 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Characters trimmed from both ends of text: blank, tab, carriage return, line feed.
 TRIM_CHARS = " \t\r\n"
+# White space other than the blank, as Unicode defines it.
+OTHER_SPACES = "\t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def trim_ws(c) -> Column:
@@ -33,8 +35,8 @@ def squish(c) -> Column:
     another white-space character; the rest only need trimming.
     """
     col = as_col(c)
-    needs = col.contains("  ") | col.contains("\t") | col.contains("\n") | col.contains("\r")
-    return F.when(needs, F.trim(F.regexp_replace(col, r"\s+", " "))).otherwise(F.trim(col))
+    needs = col.contains("  ") | (F.translate(col, OTHER_SPACES, "") != col)
+    return F.when(needs, F.trim(F.regexp_replace(col, r"(?U)\s+", " "))).otherwise(F.trim(col))
 
 
 def clean_text(c) -> Column:

@@ -44,9 +44,9 @@ def employee_daily_hours(lines: DataFrame) -> DataFrame:
 
 def long_shift_alerts(lines: DataFrame, limit: float = 16.0) -> DataFrame:
     """Employee-days with worked hours above ``limit``, with the day's stations."""
-    daily = employee_daily_hours(lines).where(F.col("worked_hours") > limit)
-    stations = lines.groupBy(*EMPLOYEE_DAY).agg(sorted_join("station").alias("stations"))
-    return join_on(daily.select(*EMPLOYEE_DAY, "worked_hours"), stations, EMPLOYEE_DAY, "inner")
+    worked = _sum_where(F.col("broad_cat") == WORKED).cast("double")
+    days = lines.groupBy(*EMPLOYEE_DAY).agg(worked.alias("worked_hours"), sorted_join("station").alias("stations"))
+    return days.where(F.col("worked_hours") > limit)
 
 
 def overlapping_detail_lines(lines: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def _overtime_share(lines: DataFrame, keys) -> DataFrame:
     worked = lines.where(F.col("broad_cat") == WORKED)
     g = worked.groupBy(*keys).agg(
         F.sum(exact("work_detail_hours")).alias("w"),
-        _sum_where(F.col("as_task_bins").isin(*OVERTIME_CATEGORIES)).alias("o"))
+        F.coalesce(_sum_where(F.col("as_task_bins").isin(*OVERTIME_CATEGORIES)), F.lit(0)).alias("o"))
     return g.select(*keys, F.col("w").cast("double").alias("worked_hours"),
                     F.col("o").cast("double").alias("overtime_hours"),
                     F.when(F.col("w") != 0, F.col("o").cast("double") / F.col("w").cast("double"))
@@ -134,8 +134,8 @@ def audit_sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17)
     """A reproducible Bernoulli sample of categorised lines.
 
     Each row is kept when a seeded hash of its line id and lookup matches
-    falls under ``fraction``; ``line_id`` is assigned at the scan, so the
-    sample does not depend on how shuffles order rows.
+    falls under ``fraction``; ``line_id`` names the line's file and row, so the
+    sample depends neither on shuffles nor on how the files are split.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "line_id", "station", "workgroup", "code_key", "as_task_bins",
                              "department"), F.lit(1 << 40))
@@ -159,9 +159,11 @@ def departures_hours_regression(per_departure: DataFrame, min_obs: int = 3) -> D
 
 def monthly_hours_rollup(lines: DataFrame) -> DataFrame:
     """Monthly hours at four levels: category, broad category, station and all stations."""
-    g = lines.rollup("year_month", "station", "broad_cat", "as_task_bins").agg(
-        F.sum(exact("work_detail_hours")).alias("h"),
-        F.count(F.lit(1)).alias("lines"),
+    # The lines are summed once; only these sums are repeated for the levels above.
+    cells = lines.groupBy("year_month", "station", "broad_cat", "as_task_bins").agg(
+        F.sum(exact("work_detail_hours")).alias("hours"), F.count(F.lit(1)).alias("lines"))
+    g = cells.rollup("year_month", "station", "broad_cat", "as_task_bins").agg(
+        F.sum("hours").alias("h"), F.sum("lines").alias("lines"),
         F.grouping_id("year_month", "station", "broad_cat", "as_task_bins").alias("gid"))
     level = (F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2)
               .when(F.col("gid") == 3, 1).when(F.col("gid") == 7, 0))

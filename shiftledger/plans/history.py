@@ -16,55 +16,40 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import join_on, keep_best_source
 from ..session import materialize
-from ..sources.archive import dated_files, manifest
+from ..sources.archive import file_order, is_eligible, manifest, newest_files
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS
-from .timecards import clean_timecards, eligible_lines
+from .timecards import clean_timecards, eligible_lines, work_date
 
 
-def merge_into_history(history: DataFrame, lines: DataFrame, priority: str = "priority") -> DataFrame:
-    """Base history plus, for each employee-day it lacks, the lines of the lowest-priority file.
+def merge_into_history(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """Base history plus, for each employee-day it lacks, the lines of the best file in ``raw`` that has the day.
 
-    ``lines`` are clean timecard lines with a ``priority`` (1 = best file).
+    The contest needs only each raw line's employee, work date and path, so
+    only these are read and parsed for it; the other columns are parsed for
+    the winning lines alone.
     """
-    markers = history.select(*EMPLOYEE_DAY).distinct().withColumn(priority, F.lit(0))
-    markers = markers.withColumn(priority, F.col(priority).cast(lines.schema[priority].dataType))
-    # The files' parsed lines feed both the per-day contest and the final lines; computing
-    # them once (they are bounded by the chosen files) avoids parsing the extracts twice.
-    parsed = materialize(lines.select(*HISTORY_COLUMNS, priority))
-    fresh = keep_best_source(parsed, EMPLOYEE_DAY, priority, markers)
-    return history.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS))
+    day = ["employee_id", "__date"]
+    held = history.select("employee_id", F.col("work_summary_work_date").alias("__date")).distinct()
+    held = held.withColumn("__source", F.struct(F.lit(-1).alias("age"), F.lit("").alias("path")))
+    dated = raw.withColumns({"__date": work_date("work_summary_work_date"), "__source": file_order("file_path")})
+    winners = keep_best_source(dated, day, "__source", held)
+    return history.select(*HISTORY_COLUMNS).unionByName(clean_timecards(winners).select(*HISTORY_COLUMNS))
 
 
-def refresh_history(history: DataFrame, raw: DataFrame, n: int = 45,
-                    manifest_df: DataFrame | None = None) -> DataFrame:
+def refresh_history(history: DataFrame, raw: DataFrame, n: int = 45) -> DataFrame:
     """Merge the newest ``n`` eligible extract files into the base history.
 
-    Each selected file competes with priority equal to its manifest rank.
-    Running it again with the output as history and the same files adds
-    nothing, since every day of the files is then held by the history.
+    Their paths are a filter that the scan applies, so the rest of the
+    archive is never read beyond its paths.  Running it again with the output
+    as history and the same files adds nothing, since every day of the files
+    is then held by the history.
     """
-    m = manifest_df if manifest_df is not None else manifest(raw, n)
-    chosen = m.where(F.col("selected")).select("file_path", F.col("rank").alias("priority"))
-    return merge_into_history(history, lines_of_files(raw, chosen))
+    return merge_into_history(history, raw.where(F.col("file_path").isin(newest_files(raw, n))))
 
 
-def lines_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Clean lines of the listed files only, with the files' other columns carried along.
-
-    The raw lines are matched to the (small) file list before parsing, so
-    only the chosen files' lines are parsed, however large the archive grows.
-    """
-    extra = [c for c in files.columns if c != "file_path"]
-    picked = raw.join(files, "file_path", "inner")
-    return clean_timecards(picked, keep={c: F.col(c) for c in extra}, scan=raw)
-
-
-def merge_all_snapshots(history: DataFrame, raw: DataFrame,
-                        manifest_df: DataFrame | None = None) -> DataFrame:
+def merge_all_snapshots(history: DataFrame, raw: DataFrame) -> DataFrame:
     """Merge every eligible dated extract file into the base history, newest file best."""
-    m = manifest_df if manifest_df is not None else manifest(raw)
-    ranked = dated_files(m).select("file_path", F.col("rank").alias("priority"))
-    return merge_into_history(history, lines_of_files(raw, ranked))
+    return merge_into_history(history, raw.where(is_eligible("file_path")))
 
 
 def backfill_history(raw: DataFrame, marker: str = "EOM Archive") -> DataFrame:
@@ -96,11 +81,9 @@ def backfill_from_workbooks(spark: SparkSession, folders) -> DataFrame:
     return lines.orderBy(F.col("work_summary_work_date").asc_nulls_last())
 
 
-def vanished_days(history: DataFrame, raw: DataFrame, refreshed: DataFrame,
-                  manifest_df: DataFrame | None = None) -> DataFrame:
+def vanished_days(raw: DataFrame, refreshed: DataFrame) -> DataFrame:
     """Employee-days in eligible dated files that the refreshed history does not hold."""
-    m = manifest_df if manifest_df is not None else manifest(raw)
-    lines = eligible_lines(raw, m).where(F.col("employee_id").isNotNull() &
+    lines = eligible_lines(raw).where(F.col("employee_id").isNotNull() &
                                          F.col("work_summary_work_date").isNotNull())
     newest_first = F.struct(F.datediff(F.lit("9999-12-31").cast("date"), F.col("file_date")),
                             F.col("file_path"))
@@ -137,7 +120,7 @@ def replay_runs(spark: SparkSession, history: DataFrame, raw: DataFrame, first:
     entry_rank = join_on(entry, ranked.select("file_path", F.col("run_date").alias("first_run"), "rank"),
                          ["file_path", "first_run"], "inner", null_safe=False)
 
-    lines = lines_of_files(raw, files.select("file_path"))
+    lines = clean_timecards(raw.where(is_eligible("file_path")))
     held = history.select(*EMPLOYEE_DAY).distinct()
     fresh = join_on(lines, held, EMPLOYEE_DAY, "left_anti")
     day_files = fresh.select(*EMPLOYEE_DAY, "file_path").distinct()

@@ -19,10 +19,10 @@ from ..functions.text import trim_ws
 from ..session import checkpoint_dir, configure, materialize, table_path
 from ..streaming import departures as departures_stream
 from ..streaming import history as history_stream
-from ..sources.archive import DEFAULT_NEWEST, manifest
+from ..sources.archive import DEFAULT_NEWEST, manifest, newest_files
 from ..sources.files import read_by_key, write_by_key, write_snapshot, write_table
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, Tables
-from . import analytics, categorize, flights, forecast, history, model, reports, timecards
+from . import analytics, categorize, flights, forecast, history, model, reports, rest, timecards
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
 REPLAY_FIRST = dt.date(2025, 5, 1)
@@ -56,9 +56,10 @@ def snapshot_manifest(spark: SparkSession, data_dir: str, n: int = DEFAULT_NEWES
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable extract lines with their reason, written to a quarantine table."""
+    """Unusable extract lines with their reason, in a quarantine table; the good lines go to a clean table beside it."""
     t = _tables(spark, data_dir)
-    _good, bad = timecards.quarantine(t.hours_snapshots(), t.pay_codes())
+    good, bad = timecards.quarantine(t.hours_snapshots(), t.pay_codes())
+    write_table(good, table_path(spark, "accepted_lines", data_dir))
     return _write_read(spark, bad, "quarantine", data_dir)
 
 
@@ -84,8 +85,7 @@ def new_employee_days(spark: SparkSession, data_dir: str, n: int = DEFAULT_NEWES
     """Employee-days of each selected file that the base history lacks."""
     t = _tables(spark, data_dir)
     raw = t.hours_snapshots()
-    chosen = manifest(raw, n).where(F.col("selected")).select("file_path", "file_date", "rank")
-    lines = timecards.file_lines(raw, chosen)
+    lines = timecards.clean_timecards(raw.where(F.col("file_path").isin(newest_files(raw, n))))
     return timecards.new_employee_days(lines, t.hours_history())
 
 
@@ -115,7 +115,8 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History from the month-end extracts, written in work-date order."""
     t = _tables(spark, data_dir)
     lines = history.backfill_history(t.hours_snapshots())
-    order = [F.col("work_summary_work_date").asc_nulls_last()]
+    # The second key lets lines without a date, or of one busy date, spread over several tasks.
+    order = [F.col("work_summary_work_date").asc_nulls_last(), F.col("employee_id").asc_nulls_last()]
     written = _write_read(spark, lines, "backfilled_history", data_dir, sort_by=order)
     # Reading files back may pack them in another order; the result is delivered sorted.
     return written.orderBy(*order)
@@ -125,7 +126,7 @@ def vanished_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee-days in eligible files that a 45-file refresh leaves out."""
     t = _tables(spark, data_dir)
     refreshed = refreshed_history(spark, data_dir)
-    return history.vanished_days(t.hours_history(), t.hours_snapshots(), refreshed)
+    return history.vanished_days(t.hours_snapshots(), refreshed)
 
 
 def history_snapshot_write(spark: SparkSession, data_dir: str, run_date=DEFAULT_AS_OF) -> DataFrame:
@@ -421,7 +422,8 @@ def approx_shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def audit_sample_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible one-percent sample of categorised lines."""
     t = _tables(spark, data_dir)
-    base = t.hours_history().withColumn("line_id", F.monotonically_increasing_id())
+    base = t.hours_history().withColumn(
+        "line_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     lines = categorize.categorize_lines(base, t.pay_codes(), t.hour_categories(), t.stations(),
                                         keep=("line_id",))
     return analytics.audit_sample_lines(lines, fraction, seed)
@@ -458,6 +460,12 @@ def hours_on_duty_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.hours_on_duty_by_hour(lines)
 
 
+def short_rest_alerts(spark: SparkSession, data_dir: str, min_rest: float = 10.0) -> DataFrame:
+    """Shifts that began with less than ten hours' rest after the employee's previous shift."""
+    lines = _lines(spark, data_dir, keep=("work_detail_start_time", "work_detail_end_time"))
+    return rest.short_rest_alerts(lines, min_rest)
+
+
 def headcount_on_duty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees on duty per station, date and clock hour."""
     lines = _lines(spark, data_dir, keep=("work_detail_start_time", "work_detail_end_time"))
@@ -506,8 +514,7 @@ def streaming_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history kept current by streaming the extract lines into it as an upsert per batch."""
     t = _tables(spark, data_dir)
     state, ck = _stream_paths(spark, "streamed_history", data_dir)
-    q = history_stream.start_history_stream(spark, t.folder, t.hours_history(), state, ck,
-                                            glob="hours_snapshots.parquet")
+    q = history_stream.start_history_stream(spark, t.path("hours_snapshots"), t.hours_history(), state, ck)
     q.awaitTermination()
     return history_stream.history_table(spark, state)
 
@@ -518,8 +525,8 @@ def streaming_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     state, ck = _stream_paths(spark, "streamed_history_for_hours", data_dir)
     hours = table_path(spark, "streamed_daily_hours", data_dir)
     lookups = {"pay_codes": t.pay_codes(), "hour_categories": t.hour_categories(), "stations": t.stations()}
-    q = history_stream.start_history_stream(spark, t.folder, t.hours_history(), state, ck,
-                                            glob="hours_snapshots.parquet", hours_path=hours, lookups=lookups)
+    q = history_stream.start_history_stream(spark, t.path("hours_snapshots"), t.hours_history(), state, ck,
+                                            hours_path=hours, lookups=lookups)
     q.awaitTermination()
     return history_stream.hours_table(spark, hours)
 
@@ -528,14 +535,13 @@ def streaming_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per station and day kept current from the flight history read as a stream."""
     t = _tables(spark, data_dir)
     out, ck = _stream_paths(spark, "streamed_departures", data_dir)
-    q = departures_stream.start_departures_stream(spark, t.folder, t.stations(), out, ck,
-                                                  glob="flight_history.parquet")
+    q = departures_stream.start_departures_stream(spark, t.path("flight_history"), t.stations(), out, ck)
     q.awaitTermination()
     return spark.read.parquet(out)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "to_date", "configure", "table_path",
-    "DEFAULT_NEWEST", "manifest", "read_by_key", "write_by_key", "write_snapshot", "write_table",
+    "DEFAULT_NEWEST", "manifest", "newest_files", "read_by_key", "write_by_key", "write_snapshot", "write_table",
     "EMPLOYEE_DAY", "HISTORY_COLUMNS", "Tables", "analytics", "categorize", "flights", "forecast",
-    "history", "model", "reports", "timecards", "checkpoint_dir", "trim_ws", "materialize", "departures_stream", "history_stream"}]
+    "history", "model", "reports", "rest", "timecards", "checkpoint_dir", "trim_ws", "materialize", "departures_stream", "history_stream"}]

@@ -9,8 +9,8 @@ from .._util import exact
 from ..functions.dates import month_key, parse_clock_time_text, parse_work_date_text
 from ..functions.text import MISSING_MARKERS, parse_number, squish, trim_ws
 from ..operators.joins import join_on, new_rows
-from ..sources.archive import manifest
-from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA, spread
+from ..sources.archive import file_date, is_eligible
+from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA
 
 TIME_COLUMNS = ("work_summary_start_time", "work_summary_end_time",
                 "work_detail_start_time", "work_detail_end_time")
@@ -20,23 +20,26 @@ TEXT_COLUMNS = ("work_summary_work_date", *TIME_COLUMNS, "project_code", "job_de
                 "hour_type_name", "time_code_name")
 
 
-def clean_timecards(raw: DataFrame, keep: dict | None = None, scan: DataFrame | None = None) -> DataFrame:
+def work_date(c) -> F.Column:
+    """The work date in an extract's text: its first eleven characters once blanks are squeezed."""
+    trimmed = trim_ws(c)
+    present = F.when(~trimmed.isin(*MISSING_MARKERS), trimmed)
+    return parse_work_date_text(squish(F.substring(squish(present), 1, 11)))
+
+
+def clean_timecards(raw: DataFrame, keep: dict | None = None) -> DataFrame:
     """Parse raw extract lines into typed timecard lines, one output row per input row.
 
     Text is trimmed and empty text or ``NA`` becomes null; the work date is
     read month first, ``year_month`` derived from it, the four times parsed
     as wall-clock times, and the project code read as a number.  ``keep``
     maps extra output names to columns of ``raw`` carried through unchanged.
-    ``scan`` is the extract table ``raw`` was derived from when ``raw`` is a
-    join or aggregate of it; it decides whether the lines are spread over
-    more tasks before parsing (see ``spread``).
 
     The work is staged in successive projections (trim, blank out markers,
     squish, parse) so that each intermediate text is computed once per row
     instead of being inlined into every branch of the parsers.
     """
     keep = keep or {}
-    raw = spread(raw, scan)
     ids = ["file_path", "employee_id", "work_detail_hours", "dept"]
     extra = list(keep)
     trimmed = raw.select(
@@ -65,18 +68,12 @@ def raw_columns() -> list[str]:
     return [f.name for f in RAW_EXTRACT_SCHEMA.fields]
 
 
-def file_lines(raw: DataFrame, files: DataFrame, rank_col: str = "rank") -> DataFrame:
-    """Clean lines of the chosen files, each carrying its file's rank as ``priority``."""
-    chosen = files.select("file_path", "file_date", F.col(rank_col).alias("priority"))
-    picked = raw.join(chosen, "file_path", "inner")
-    return clean_timecards(picked, keep={"file_date": F.col("file_date"), "priority": F.col("priority")}, scan=raw)
+def eligible_lines(raw: DataFrame) -> DataFrame:
+    """Clean lines of files that are not excluded and carry a date, with ``file_date``.
 
-
-def eligible_lines(raw: DataFrame, manifest_df: DataFrame | None = None) -> DataFrame:
-    """Clean lines of files that are not excluded and carry a date, with ``file_date``."""
-    m = manifest_df if manifest_df is not None else manifest(raw)
-    ok = m.where(~F.col("excluded") & F.col("file_date").isNotNull()).select("file_path", "file_date")
-    return clean_timecards(raw.join(ok, "file_path", "inner"), keep={"file_date": F.col("file_date")}, scan=raw)
+    Both follow from the path, so the scan filters the lines and no file list is joined.
+    """
+    return clean_timecards(raw.where(is_eligible("file_path")), keep={"file_date": file_date("file_path")})
 
 
 def quarantine(raw: DataFrame, pay_codes: DataFrame) -> tuple[DataFrame, DataFrame]:

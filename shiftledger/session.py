@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,18 +54,14 @@ def build_session(master: str = "local[*]", app_name: str = "shiftledger",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the session names, creating a local one only when none is set.
-
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder; the local
-    fallback exists for single-machine runs such as tests.
-    """
+    """The checkpoint folder the session names, or one in its warehouse, which executors share as well."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf_value = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_value:
-        conf_value = tempfile.mkdtemp(prefix="shiftledger-ckpt-")
+        conf_value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shiftledger-checkpoints"
     sc.setCheckpointDir(conf_value)
     return sc.getCheckpointDir() or conf_value
 

@@ -37,6 +37,24 @@ def is_excluded(path) -> F.Column:
     return cond
 
 
+def is_eligible(path) -> F.Column:
+    """The file is a daily extract with a date in its name."""
+    return ~is_excluded(path) & file_date(path).isNotNull()
+
+
+def file_order(path) -> F.Column:
+    """Sorts files best first by their path alone: newest date, then path; undated files come last."""
+    p = F.col(path) if isinstance(path, str) else path
+    age = F.datediff(F.lit("9999-12-31").cast("date"), file_date(p))
+    return F.struct(F.coalesce(age, F.lit(1 << 30)).alias("age"), p.alias("path"))
+
+
+def newest_files(paths: DataFrame, n: int = DEFAULT_NEWEST) -> list[str]:
+    """The paths of the newest ``n`` files that are not excluded: at most ``n`` values reach the driver."""
+    files = paths.where(~is_excluded("file_path")).select("file_path").distinct()
+    return [row[0] for row in files.orderBy(file_order("file_path")).limit(n).collect()]
+
+
 def manifest(paths: DataFrame, n: int = DEFAULT_NEWEST) -> DataFrame:
     """Manifest of distinct ``file_path`` values: date, exclusion, rank and newest-``n`` selection.
 
@@ -53,13 +71,6 @@ def manifest(paths: DataFrame, n: int = DEFAULT_NEWEST) -> DataFrame:
                  .select("file_path", "file_date", "excluded", "rank", "selected")
 
 
-def dated_files(manifest_df: DataFrame) -> DataFrame:
-    """Eligible dated files ranked newest first (``rank`` 1 is the newest), for a full merge."""
-    eligible = manifest_df.where(~F.col("excluded") & F.col("file_date").isNotNull())
-    order = Window.orderBy(F.col("file_date").desc(), F.col("file_path").asc())
-    return eligible.select("file_path", "file_date").withColumn("rank", F.row_number().over(order).cast("int"))
-
-
 def list_archive(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Paths of the extract files under ``root``, found recursively without reading their contents."""
     listing = (spark.read.format("binaryFile")

@@ -73,27 +73,6 @@ MANIFEST_SCHEMA = StructType([
 EMPLOYEE_DAY = ["employee_id", "work_summary_work_date"]
 
 
-def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows over the session's parallelism when their scan yields fewer partitions.
-
-    A table stored as one large row group is read by a single task, which
-    would then parse every line alone.  A round-robin repartition fixes
-    that for small inputs; a large table already splits into many scan
-    partitions and is returned untouched, so no shuffle is added at scale.
-    Filters and column pruning still reach the scan through the repartition.
-    It is applied only in front of CPU-heavy row work (parsing extracts).
-
-    ``scan`` is the table read that ``df`` is derived from (default ``df``
-    itself).  Its partitions are counted instead of ``df``'s, because
-    counting the partitions of a plan with a join or aggregation makes
-    adaptive execution run those shuffles while the plan is being built.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Tables:
     """Lazy access to the Parquet tables of one folder (``<folder>/<name>.parquet``)."""
 

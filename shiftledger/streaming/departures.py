@@ -26,13 +26,11 @@ def departures_stream(flights: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def start_departures_stream(spark: SparkSession, source_dir: str, stations: DataFrame, out_path: str,
-                            checkpoint: str, glob: str | None = None, max_files: int | None = None,
+                            checkpoint: str, max_files: int | None = None,
                             available_now: bool = True):
     """Start the stream; after every batch the full count table is rewritten at ``out_path``."""
     reader = spark.readStream.schema(FLIGHT_SCHEMA)
     reader = reader.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     counts = departures_stream(reader.parquet(source_dir), stations)

@@ -8,10 +8,11 @@ otherwise the newest file (ties by path).  Only the months a batch touches
 are read and rewritten (dynamic partition overwrite).
 
 The upsert is idempotent: replaying a batch whose files are already in the
-table gives the same table, because a file present in both the batch and
-the table is taken from the batch only.  Structured Streaming replays an
+table gives the same table, because the lines that the batch put there before are taken out first.  Structured Streaming replays an
 unfinished batch after a restart from the checkpoint, so a stop at any point
-neither loses nor doubles lines.  Files may arrive in any order.
+neither loses nor doubles lines.  Files may arrive in any order, and one
+file's lines may be spread over several batches: lines remember their batch,
+so a replay replaces only its own.
 """
 
 from __future__ import annotations
@@ -24,22 +25,22 @@ from ..operators.joins import keep_best_source
 from ..plans.categorize import categorize_lines
 from ..plans.reports import daily_hours
 from ..plans.timecards import clean_timecards
+from ..session import materialize
 from ..sources.archive import file_date, is_excluded
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA
 
-SOURCE_COLUMNS = ["src_kind", "src_age", "src_path"]
 _FAR_FUTURE = "9999-12-31"
 
 
 def _source_rank() -> F.Column:
     """Sortable source rank: base history first, then newer files, then smaller paths."""
-    return F.struct(F.col("src_kind"), F.col("src_age"), F.col("src_path"), F.col("__origin"))
+    return F.struct(F.col("src_kind"), F.col("src_age"), F.col("src_path"))
 
 
 def base_state(history: DataFrame) -> DataFrame:
     """The base history tagged as the best possible source."""
     return history.select(*HISTORY_COLUMNS).withColumns({
-        "src_kind": F.lit(0), "src_age": F.lit(0), "src_path": F.lit(""),
+        "src_kind": F.lit(0), "src_age": F.lit(0), "src_path": F.lit(""), "src_batch": F.lit(-1).cast("long"),
     })
 
 
@@ -57,10 +58,8 @@ def batch_lines(raw_batch: DataFrame) -> DataFrame:
 
 def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per employee-day, all lines of the best source among ``current`` and ``incoming``."""
-    both = (current.withColumn("__origin", F.lit(1))
-            .unionByName(incoming.withColumn("__origin", F.lit(0))))
-    ranked = both.withColumn("__rank", _source_rank())
-    return keep_best_source(ranked, EMPLOYEE_DAY, "__rank").drop("__rank", "__origin")
+    ranked = current.unionByName(incoming).withColumn("__rank", _source_rank())
+    return keep_best_source(ranked, EMPLOYEE_DAY, "__rank").drop("__rank")
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
@@ -89,27 +88,27 @@ def _month_filter(months) -> F.Column:
     return cond
 
 
-def apply_batch(spark: SparkSession, raw_batch: DataFrame, state_path: str,
+def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, state_path: str,
                 hours_path: str | None = None, lookups: dict | None = None) -> None:
     """Upsert one batch into the history table (and refresh the daily hours of its months)."""
-    incoming = batch_lines(raw_batch)
+    incoming = materialize(batch_lines(raw_batch).withColumn("src_batch", F.lit(batch_id).cast("long")))
     months = _months(incoming)
     if not months:
         return
-    current = spark.read.parquet(state_path).where(_month_filter(months))
-    merged = upsert(current, incoming).checkpoint()
+    earlier = F.col("src_batch") != batch_id
+    current = spark.read.parquet(state_path).where(_month_filter(months) & earlier)
+    merged = materialize(upsert(current, incoming))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year_month").parquet(state_path))
     if hours_path is not None and lookups is not None:
         hist = spark.read.parquet(state_path).where(_month_filter(months))
         lines = categorize_lines(hist, lookups["pay_codes"], lookups["hour_categories"], lookups["stations"])
-        day = daily_hours(lines).checkpoint()
-        (day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (daily_hours(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year_month").parquet(hours_path))
 
 
 def start_history_stream(spark: SparkSession, source_dir: str, history: DataFrame, state_path: str,
-                         checkpoint: str, glob: str | None = None, max_files: int | None = None,
+                         checkpoint: str, max_files: int | None = None,
                          hours_path: str | None = None, lookups: dict | None = None,
                          available_now: bool = True):
     """Start the stream of raw extract files into the history table; returns the query handle."""
@@ -120,13 +119,11 @@ def start_history_stream(spark: SparkSession, source_dir: str, history: DataFram
         daily_hours(lines).write.mode("overwrite").partitionBy("year_month").parquet(hours_path)
     reader = spark.readStream.schema(RAW_EXTRACT_SCHEMA)
     reader = reader.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _id: apply_batch(spark, df, state_path, hours_path, lookups))
+              .foreachBatch(lambda df, batch: apply_batch(spark, df, batch, state_path, hours_path, lookups))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -8,9 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, rows_of_spark
+from table_comparison import assert_same_rows, data_dir, rows_of_spark
 from shiftledger.plans import analytics, history, jobs, model, reports
-from shiftledger.sources.archive import manifest
+from shiftledger.sources.archive import file_date
 from shiftledger.sources.tables import HISTORY_COLUMNS, Tables
 
 
@@ -27,14 +27,11 @@ def test_replay_equals_run_by_run_loop(spark):
     first, last = dt.date(2025, 5, 28), dt.date(2025, 6, 3)
     counts, final = history.replay_runs(spark, base, raw, first, last)
     got = {r["run_date"]: (r["rows"], r["employee_days"], r["added_days"]) for r in counts.collect()}
-    m = manifest(raw).cache()
     h = base
     prev_days = base.select("employee_id", "work_summary_work_date").distinct().count()
     day = first
     while day <= last:
-        visible = m.where(F.col("file_date") <= F.lit(day))
-        ranked = manifest(raw.join(visible.select("file_path"), "file_path", "left_semi"))
-        h = history.refresh_history(h, raw, manifest_df=ranked).checkpoint()
+        h = history.refresh_history(h, raw.where(file_date("file_path") <= F.lit(day))).checkpoint()
         days = h.select("employee_id", "work_summary_work_date").distinct().count()
         assert got[day] == (h.count(), days, days - prev_days), day
         prev_days = days

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from table_comparison import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from shiftledger.plans import jobs
 from shiftledger.plans import reference_sql as ref
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, rows_of_spark
+from table_comparison import assert_same_rows, data_dir, rows_of_spark
 from shiftledger.plans import flights, history, jobs
 from shiftledger.sources.tables import HISTORY_COLUMNS, Tables
 from shiftledger.streaming import departures as dep_stream
@@ -41,7 +41,8 @@ def _landing(spark, parts, source, upto):
     for target, df in parts[:upto]:
         dest = os.path.join(source, os.path.basename(target))
         if not os.path.exists(dest):
-            df.coalesce(1).write.parquet(dest)
+            # Two part files, so that one extract's lines can land in different batches.
+            df.repartition(2).write.parquet(dest)
 
 
 @pytest.mark.parametrize("order", ["oldest_first", "newest_first"])
@@ -54,11 +55,11 @@ def test_history_stream_equals_full_merge_after_restart(spark, small, order):
     state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
     half = len(parts) // 2
     _landing(spark, parts, source, half)
-    q = hist_stream.start_history_stream(spark, source, t.hours_history(), state, ck, max_files=3)
+    q = hist_stream.start_history_stream(spark, source, t.hours_history(), state, ck, max_files=5)
     q.awaitTermination()
     # A stop, more files landing, and a restart from the same checkpoint.
     _landing(spark, parts, source, len(parts))
-    q = hist_stream.start_history_stream(spark, source, t.hours_history(), state, ck, max_files=3)
+    q = hist_stream.start_history_stream(spark, source, t.hours_history(), state, ck, max_files=5)
     q.awaitTermination()
     got = hist_stream.history_table(spark, state)
     want = history.merge_all_snapshots(t.hours_history(), month)
@@ -70,9 +71,9 @@ def test_replayed_batch_changes_nothing(spark, small):
     scratch = tempfile.mkdtemp(prefix="stream-replay-")
     state = os.path.join(scratch, "state")
     hist_stream.ensure_state(spark, state, t.hours_history())
-    hist_stream.apply_batch(spark, month, state)
+    hist_stream.apply_batch(spark, month, 0, state)
     once = rows_of_spark(hist_stream.history_table(spark, state), HISTORY_COLUMNS)
-    hist_stream.apply_batch(spark, month, state)
+    hist_stream.apply_batch(spark, month, 0, state)
     twice = rows_of_spark(hist_stream.history_table(spark, state), HISTORY_COLUMNS)
     assert_same_rows(twice, once)
 
@@ -106,3 +107,16 @@ def test_streaming_daily_hours_job_matches_batch(spark):
                                                            t.stations()))
     cols = want.columns
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
+
+
+def test_streams_read_a_table_of_many_part_files(spark, tmp_path):
+    """A table stored as a folder gives the same results as one file."""
+    d = data_dir("sf0.001")
+    t = Tables(spark, d)
+    for name in ("hours_history", "stations", "pay_codes", "hour_categories"):
+        t.read(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("hours_snapshots", "flight_history"):
+        t.read(name).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, table in ((jobs.streaming_history_merge, jobs.merge_all_snapshots), (jobs.streaming_departures, jobs.daily_departures)):
+        want = table(spark, d)
+        assert_same_rows(rows_of_spark(job(spark, str(tmp_path)), want.columns), rows_of_spark(want, want.columns))
