@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.llm.storage import saved
+
 
 class Rule(NamedTuple):
     """A verdict for a host with its subdomains, on paths that start with ``path``."""
@@ -40,6 +42,8 @@ def templates(paths: DataFrame, depth: int, variety: int) -> DataFrame:
 
     A segment with a digit is variable. So are all segments below a node that
     has more than ``variety`` different ones. Levels beyond ``depth`` are one ``**``.
+    Each level is written before the next, which reads it twice; otherwise the
+    plan would double with every level.
     """
     segment = lambda i: F.coalesce(F.get(F.col("segments"), F.lit(i)), F.lit(""))
     tree = paths.withColumns({"segments": F.filter(F.split("path", "/"), lambda x: x != ""), "template": F.lit("")})
@@ -48,7 +52,7 @@ def templates(paths: DataFrame, depth: int, variety: int) -> DataFrame:
         nodes = plain.groupBy("host", "template").agg(F.approx_count_distinct("segment", 0.02).alias("children"))
         variable = (F.col("children") > variety) & (F.col("segment") != "")
         named = F.when(F.col("segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(variable, "*").otherwise(F.col("segment"))))
-        tree = plain.join(nodes, ["host", "template"]).withColumn("template", named).drop("children", "segment")
+        tree = saved(plain.join(nodes, ["host", "template"]).withColumn("template", named).drop("children", "segment"))
     return tree.withColumn("template", F.when(F.size("segments") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("segments")
 
 
@@ -75,6 +79,7 @@ def filter_urls(
     is_one = lambda name: F.coalesce(F.col("rule").isin(*verdicts[name]), F.lit(False)) if verdicts[name] else F.lit(False)
 
     counts = judged.groupBy("host", "path").agg(F.count_if(is_one("allow")).alias("allowed"), F.count_if(is_one("block")).alias("blocked"))
+    counts = saved(counts)
     placed = templates(counts, depth, variety)
     pure = lambda allowed, blocked: (F.col(allowed) + prior * weight) / (F.col(allowed) + F.col(blocked) + weight)
     branches = placed.groupBy("host", "template").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
