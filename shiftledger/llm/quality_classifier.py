@@ -123,7 +123,7 @@ def train(features: list[np.ndarray], objections: np.ndarray, abusive: np.ndarra
     labellers; the known label is the third. The scorer weighs the ``most``
     features that tell the classes apart best.
     """
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
     names, cols = np.unique(np.concatenate([*features, np.zeros(0, dtype=np.int64)]), return_inverse=True)
     count = lambda weights=None: np.bincount(cols, weights=weights, minlength=len(names))
     held, hits = count(), count(abusive[rows])
@@ -146,8 +146,11 @@ def train(features: list[np.ndarray], objections: np.ndarray, abusive: np.ndarra
     return Scorer(names[used], weights[used], bias)
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Scorer:
-    """Train on at most ``sample`` labelled documents, chosen by a hash of doc_id; labels has doc_id and toxic."""
+def fit(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> Scorer:
+    """Train on at most ``sample`` labelled documents, chosen by a hash of doc_id; labels has doc_id and toxic.
+
+    Their features come to the driver, about 10 kB for a document of 500 words.
+    """
     chosen = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
