@@ -116,13 +116,23 @@ def _logistic(matrix: np.ndarray, target: np.ndarray, ridge: float = 1.0) -> np.
     return weights
 
 
+def _without_copies(features: list[np.ndarray]) -> np.ndarray:
+    """One document of each set that shares its smallest features under two hashes, as near copies mostly do."""
+    smallest = lambda own, salt: int(mix(own.astype(np.uint64) + np.uint64(salt)).min()) if len(own) else 0
+    keys = np.array([[smallest(own, salt) for salt in (1 << 30, 1 << 31)] for own in features], dtype=np.uint64).reshape(-1, 2)
+    return np.sort(np.unique(keys, axis=0, return_index=True)[1])
+
+
 def train(features: list[np.ndarray], objections: np.ndarray, abusive: np.ndarray, most: int = 400) -> Scorer:
     """Fit the scorer to documents' features, the readability labellers' votes and known labels for abuse.
 
     Words and stems that are mostly found in documents labelled abusive form two
     labellers; the known label is the third. The scorer weighs the ``most``
-    features that tell the classes apart best.
+    features that tell the classes apart best. Of near copies one counts, or the
+    chance words of a much copied document would pass for signs of its faults.
     """
+    own = _without_copies(features)
+    features, objections, abusive = [features[i] for i in own], objections[own], abusive[own]
     rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
     names, cols = np.unique(np.concatenate([*features, np.zeros(0, dtype=np.int64)]), return_inverse=True)
     count = lambda weights=None: np.bincount(cols, weights=weights, minlength=len(names))
@@ -167,11 +177,11 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> Scorer:
     return train([np.frombuffer(row.features, dtype="<i4").astype(np.int64) for row in rows], votes, np.array([row.toxic for row in rows]))
 
 
-def classify(documents: DataFrame, scorer: Scorer, threshold: float = 0.3) -> DataFrame:
+def classify(documents: DataFrame, scorer: Scorer, most_unreadable: float = 0.5, most_abusive: float = 0.3) -> DataFrame:
     """Score whole texts: the input's columns as ``document``, then ``unreadable``, ``abusive`` and ``kept``.
 
-    A document goes when either probability exceeds ``threshold``. A null or
-    empty text shows nothing against it and stays.
+    A document goes when either probability exceeds its limit. A null or empty
+    text shows nothing against it and stays.
     """
 
     @F.pandas_udf("unreadable double, abusive double")
@@ -180,5 +190,5 @@ def classify(documents: DataFrame, scorer: Scorer, threshold: float = 0.3) -> Da
             yield pd.DataFrame(scorer.probabilities([profile(text)[0] for text in batch]), columns=["unreadable", "abusive"])
 
     scored = documents.select(F.struct("*").alias("document"), score(F.col("text").cast("string")).alias("score"))
-    kept = F.greatest("score.unreadable", "score.abusive") <= threshold
+    kept = (F.col("score.unreadable") <= most_unreadable) & (F.col("score.abusive") <= most_abusive)
     return scored.select("document", "score.unreadable", "score.abusive", kept.alias("kept"))
