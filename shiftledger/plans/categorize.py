@@ -14,6 +14,21 @@ LINE_COLUMNS = ["employee_id", "work_summary_work_date", "year_month", "work_det
                 "job_desc", "hour_type_name", "time_code_name"]
 
 
+def split_crosswalk(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pay-code crosswalk and the category list that one sheet holds side by side.
+
+    Columns one to four are the pay codes and six to eight the categories,
+    with a blank column between.  The two lists differ in length; a row
+    without a list's key is padding there.
+    """
+    at = sheet.toDF(*(f"c{i}" for i in range(1, len(sheet.columns) + 1)))
+    codes = at.select(F.col("c1").alias("hour_type_name"), F.col("c2").alias("time_code_name"),
+                      F.col("c3").cast("string").alias("code_key"), F.col("c4").alias("paid_unpaid"))
+    categories = at.select(F.col("c6").cast("string").alias("key"), F.col("c7").alias("category"),
+                           F.col("c8").alias("broad_cat"))
+    return codes.where(trim_ws("code_key") != ""), categories.where(trim_ws("key") != "")
+
+
 def pay_code_lookup(pay_codes: DataFrame) -> DataFrame:
     """The crosswalk keyed by trimmed hour type and time code."""
     return pay_codes.select(trim_ws("hour_type_name").alias("__ht"), trim_ws("time_code_name").alias("__tc"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import join_on, keep_best_source
 from ..session import materialize
-from ..sources.archive import file_order, is_eligible, manifest, newest_files
+from ..sources.archive import file_order, is_eligible, list_archive, manifest, newest_files
+from ..sources.files import read_extracts
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS
 from .timecards import clean_timecards, eligible_lines, work_date
 
@@ -47,6 +48,14 @@ def refresh_history(history: DataFrame, raw: DataFrame, n: int = 45) -> DataFram
     return merge_into_history(history, raw.where(F.col("file_path").isin(newest_files(raw, n))))
 
 
+def refresh_from_archive(spark: SparkSession, history: DataFrame, root: str, n: int = 45) -> DataFrame:
+    """Merge the newest ``n`` extract CSVs found anywhere under ``root`` into the base history.
+
+    Only the chosen files are opened; the others are listed by name.
+    """
+    return merge_into_history(history, read_extracts(spark, newest_files(list_archive(spark, root), n)))
+
+
 def merge_all_snapshots(history: DataFrame, raw: DataFrame) -> DataFrame:
     """Merge every eligible dated extract file into the base history, newest file best."""
     return merge_into_history(history, raw.where(is_eligible("file_path")))

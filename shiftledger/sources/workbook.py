@@ -3,13 +3,15 @@
 A workbook is a zip of XML parts.  Reading decodes the first sheet of each
 workbook on an executor (``binaryFile`` rows into ``mapInPandas``); writing
 builds one workbook per group on an executor (``applyInPandas``).  Only cell
-values are handled: shared and inline strings, numbers, booleans, sparse
-rows and cells.  Styles, formulas and number formats are not interpreted, so
-a date stored as a serial number is read back as that number.
+values are handled: shared and inline strings, numbers, dates, booleans,
+sparse rows and cells.  Of the styles, only a cell's number format is read,
+because it alone tells a date from a number.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import io
 import re
 import zipfile
@@ -17,8 +19,8 @@ from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.columns import snake_case
@@ -28,6 +30,10 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+# Built-in number formats that show dates or clock times.
+_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+# The parts of a number format that are shown as they stand: quoted, bracketed or escaped text.
+_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 
 def column_index(letters: str) -> int:
@@ -61,15 +67,34 @@ def _number_text(raw: str) -> str:
     return repr(v)
 
 
+def _date_styles(styles: bytes) -> set[int]:
+    """Indexes of the cell styles whose number format shows a date or a clock time."""
+    root = ET.fromstring(styles)
+    own = {int(f.get("numFmtId")) for f in root.findall("m:numFmts/m:numFmt", _NS)
+           if re.search("[ymdhs]", _LITERAL.sub("", f.get("formatCode", "")), re.IGNORECASE)}
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS))
+            if int(xf.get("numFmtId", 0)) in _DATE_FORMATS | own}
+
+
+def _serial_text(raw: str, epoch: dt.datetime) -> str:
+    """A date stored as days since ``epoch``, as ``MM/dd/yyyy HH:mm``, which the extract parsers read."""
+    minutes = round(float(raw) * 24 * 60)
+    return (epoch + dt.timedelta(minutes=minutes)).strftime("%m/%d/%Y %H:%M")
+
+
 def first_sheet_rows(content: bytes):
-    """Rows of the first sheet as lists of text (None for empty cells)."""
+    """Rows of the first sheet as lists of text (None for empty cells); dates to the minute."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
         if "xl/sharedStrings.xml" in names:
             root = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.findall("m:si", _NS)]
+        dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
         book = ET.fromstring(z.read("xl/workbook.xml"))
+        settings = book.find("m:workbookPr", _NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        epoch = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
         first = book.find("m:sheets/m:sheet", _NS)
         rid = first.get(f"{{{_NS['r']}}}id")
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -95,6 +120,8 @@ def first_sheet_rows(content: bytes):
                 value = v.text
             elif kind == "b":
                 value = "TRUE" if v.text == "1" else "FALSE"
+            elif int(c.get("s", 0)) in dates:
+                value = _serial_text(v.text, epoch)
             else:
                 value = _number_text(v.text)
             cells[col] = value
@@ -196,32 +223,36 @@ MANIFEST = StructType([StructField("group", StringType()), StructField("path", S
                        StructField("rows", LongType())])
 
 
-def write_workbooks(df: DataFrame, folder: str, key: str, headers: dict | None = None,
-                    parts: int = 1) -> DataFrame:
-    """Write one workbook per value of ``key`` (split into ``parts`` files each); return a manifest.
+def write_workbooks(df: DataFrame, folder: str, keys, headers: dict | None = None) -> DataFrame:
+    """Write a workbook for each combination of ``keys``; return a manifest with a row per file.
 
-    Each file is built by one task from its group's rows, so a group must
-    stay below the sheet row limit per part; raise ``parts`` for larger
-    groups.  ``headers`` optionally renames columns in the written header.
-    The folder must be reachable by every executor (a shared file system).
+    One task builds a combination's files, so choose keys that keep each one
+    small, such as the file and the work date.  Rows beyond what a sheet
+    holds go on in further workbooks.  ``headers`` optionally renames columns
+    in the written header.  ``folder`` is a path or URI of storage that all
+    executors reach; a repeated task writes the same files again.
     """
-    import os
-
-    cols = [c for c in df.columns]
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    cols = df.columns
     names = [headers.get(c, c) if headers else c for c in cols]
-    salted = df.withColumn("__part", F.pmod(F.xxhash64(*cols), F.lit(parts)) if parts > 1 else F.lit(0))
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) >= SHEET_ROW_LIMIT:
-            raise ValueError("group exceeds the sheet row limit; raise parts")
-        group = str(pdf[key].iloc[0])
-        part = int(pdf["__part"].iloc[0])
-        safe = re.sub(r"[^0-9A-Za-z._-]+", "_", group)
-        path = os.path.join(folder, f"{safe}.xlsx" if parts == 1 else f"{safe}_{part}.xlsx")
-        os.makedirs(folder, exist_ok=True)
-        values = pdf[cols].astype(object).where(pd.notna(pdf[cols]), None).values.tolist()
-        with open(path, "wb") as fh:
-            fh.write(workbook_bytes(names, values))
-        return pd.DataFrame({"group": [group], "path": [path], "rows": [len(pdf)]})
-
-    return salted.groupBy(key, "__part").applyInPandas(write, MANIFEST)
+        values = ["" if pd.isna(v) else str(v) for v in pdf[keys].iloc[0]]
+        group = " ".join(values)
+        # The digest keeps apart groups whose names differ only in characters unfit for a file name.
+        digest = hashlib.sha1(repr(pdf[keys].iloc[0].tolist()).encode()).hexdigest()[:10]
+        # Readers skip files whose names begin with an underscore or a dot.
+        stem = (re.sub(r"[^0-9A-Za-z.-]+", "_", group).strip("_.") or "unnamed") + f"_{digest}"
+        store, root = FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        cells = pdf[cols].astype(object).where(pd.notna(pdf[cols]), None).values.tolist()
+        written = []
+        for part, start in enumerate(range(0, len(cells), SHEET_ROW_LIMIT - 1), start=1):
+            rows = cells[start:start + SHEET_ROW_LIMIT - 1]
+            path = f"{root}/{stem}_{part}.xlsx"
+            with store.open_output_stream(path) as out:
+                out.write(workbook_bytes(names, rows))
+            written.append((group, path, len(rows)))
+        return pd.DataFrame(written, columns=MANIFEST.names)
+
+    return df.groupBy(*keys).applyInPandas(write, MANIFEST)
