@@ -81,13 +81,7 @@ def month_to_date(df: DataFrame, partition, order: str, value: str, out: str = "
     return df.withColumn(out, F.when(nulls == 0, F.bround(running, 0)).cast("bigint"))
 
 
-def variance_flag(df: DataFrame, cell, measure: str, value: str, actual_label: str,
-                  forecast_label: str, out: str = "red_black") -> DataFrame:
-    """``red`` where actual exceeds the same cell's forecast, else ``black``; forecast rows ``black``."""
-    w = Window.partitionBy(*cell)
-    fc = F.max(F.when(F.col(measure) == forecast_label, F.col(value))).over(w)
-    flag = (F.when(F.col(measure) == forecast_label, F.lit("black"))
-             .when(F.col(value).isNull() | fc.isNull(), F.lit(None))
-             .when(F.col(value) > fc, F.lit("red"))
-             .otherwise(F.lit("black")))
-    return df.withColumn(out, F.when(F.col(measure).isin(actual_label, forecast_label), flag))
+def variance_flag(actual, forecast) -> Column:
+    """``red`` where actual exceeds forecast, else ``black``; null when either is missing."""
+    over = as_col(actual) > as_col(forecast)
+    return F.when(over, F.lit("red")).when(~over, F.lit("black"))

@@ -287,13 +287,18 @@ def report_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_grid(materialize(reports.daily_hours(_lines(spark, data_dir))), t.hour_categories())
 
 
+def _report_day_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily hours over the refreshed history, written once for all that read them."""
+    return materialize(reports.daily_hours(_report_lines(spark, data_dir)))
+
+
 def daily_report_frame(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                       lines: DataFrame | None = None) -> DataFrame:
+                       day: DataFrame | None = None) -> DataFrame:
     """The daily report over the refreshed history, written as the exported table and read back."""
     t = _tables(spark, data_dir)
     as_of = to_date(as_of)
-    lines = lines if lines is not None else _report_lines(spark, data_dir)
-    report = reports.daily_report(lines, t.hour_categories(), _daily_forecast(t), _departures(t), as_of)
+    day = day if day is not None else _report_day_hours(spark, data_dir)
+    report = reports.daily_report(day, t.hour_categories(), _daily_forecast(t), _departures(t), as_of)
     return _write_read(spark, report, "daily_report", data_dir, as_of)
 
 
@@ -350,17 +355,15 @@ def monthly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_forecast_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report cells whose forecast shows 0 only because the day had no hours."""
     t = _tables(spark, data_dir)
-    lines = _report_lines(spark, data_dir)
-    report = daily_report_frame(spark, data_dir, lines=lines)
-    day = materialize(reports.daily_hours(lines))
+    day = _report_day_hours(spark, data_dir)
+    report = daily_report_frame(spark, data_dir, day=day)
     return reports.lost_forecast_cells(report, _daily_forecast(t), day, reports.total_overtime_daily(day))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report actual hours against categorised lines per station and month."""
-    lines = _report_lines(spark, data_dir)
-    report = daily_report_frame(spark, data_dir, lines=lines)
-    day = reports.daily_hours(lines)
+    day = _report_day_hours(spark, data_dir)
+    report = daily_report_frame(spark, data_dir, day=day)
     return reports.report_reconciliation(report, day)
 
 

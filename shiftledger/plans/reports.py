@@ -64,18 +64,18 @@ def _densify(day_hours: DataFrame, facts: DataFrame, categories: DataFrame,
     return filled.withColumn("year_month", month_key("work_summary_work_date"))
 
 
-def daily_report(lines: DataFrame, categories: DataFrame, forecast_daily: DataFrame,
+def daily_report(day: DataFrame, categories: DataFrame, forecast_daily: DataFrame,
                  departures: DataFrame, as_of: dt.date, months: int = 12,
                  patch_categories=("Training",)) -> DataFrame:
     """Trailing ``months`` of daily actual against forecast hours, with the day's departures.
 
+    ``day`` holds the daily hours; several branches read it, so pass a written table.
     Forecasts join the aggregates before densifying, so a cell without
     actual hours shows forecast 0 unless its category is patched from the
     daily forecast (Training by default).  Departures repeat on every row
     of a station and day and are not additive.
     """
     start, end = trailing_months_bounds(as_of, months)
-    day = materialize(daily_hours(lines))
     # One row per station, department, category and month: small, so it is
     # recomputed for its two readers rather than written out.
     forecast_daily = forecast_daily.select(*FORECAST_JOIN, "forecast_hours")
@@ -123,15 +123,22 @@ def workgroup_report(lines: DataFrame) -> DataFrame:
 
 
 def mtd_report(report: DataFrame) -> DataFrame:
-    """Month-to-date running hours per cell and measure, with the red/black over-forecast flag."""
-    long = to_measures(report, "actual_hours", "forecast_hours")
-    cell_month = ["station", "as_task_bins", "department", "broad_cat", "year_month", "measure"]
-    running = month_to_date(long, cell_month, "work_summary_work_date", "hours")
-    same_day = ["station", "as_task_bins", "department", "broad_cat", "work_summary_work_date"]
-    flagged = variance_flag(running, same_day, "measure", "hours", ACTUAL, FORECAST)
-    return flagged.select("work_summary_work_date", "as_task_bins", "broad_cat", "station", "department",
-                          "year_month", "date_data", "dep_flights_per_day", "measure", "hours", "mtd",
-                          "red_black")
+    """Month-to-date running hours per cell and measure, with the red/black over-forecast flag.
+
+    Both running totals and the flag are computed on the report's one row per
+    cell and day, which is split into its two measures only afterwards.
+    """
+    cell_month = ["station", "as_task_bins", "department", "broad_cat", "year_month"]
+    running = report
+    for measure in ("actual", "forecast"):
+        running = month_to_date(running, cell_month, "work_summary_work_date", f"{measure}_hours", f"{measure}_mtd")
+    measures = F.array(
+        F.struct(F.lit(ACTUAL).alias("measure"), F.col("actual_hours").alias("hours"),
+                 F.col("actual_mtd").alias("mtd"), variance_flag("actual_hours", "forecast_hours").alias("red_black")),
+        F.struct(F.lit(FORECAST).alias("measure"), F.col("forecast_hours").alias("hours"),
+                 F.col("forecast_mtd").alias("mtd"), F.lit("black").alias("red_black")))
+    return running.select("work_summary_work_date", "as_task_bins", "broad_cat", "station", "department",
+                          "year_month", "date_data", "dep_flights_per_day", F.inline(measures))
 
 
 def monthly_actual_vs_forecast(report: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def _report(spark, inputs, categories):
     lines = categorize.categorize_lines(merged, inputs["pay_codes"], cats, inputs["stations"])
     fc = forecast.daily_forecast(inputs["forecast"], inputs["overtime"])
     dep = flights.daily_departures(inputs["flights"], inputs["stations"])
-    return merged, lines, reports.daily_report(lines, cats, fc, dep, AS_OF)
+    return merged, lines, reports.daily_report(reports.daily_hours(lines), cats, fc, dep, AS_OF)
 
 
 def test_merge_and_categorize_counts(spark, inputs):
