@@ -61,7 +61,7 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", line_share:
     boilerplate makes up more than ``depleted`` of its characters in words.
 
     A null text has no words and fails; documents without a host share one.
-    Repeated rows hold a line once and get the same verdict.
+    Repeated rows count as one document and get the same verdict.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     others = F.struct(*[documents[name] for name in documents.columns if name != "text"])
@@ -81,11 +81,14 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", line_share:
     chars = lambda line: F.length(without(line, " \t\n\x0b\f\r"))
     line = F.explode(F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(level(x))).alias("line"), chars(x).alias("chars"))))
     lines = rows.select("row_key", "host", line.alias("x")).where("x.chars > 0").select("row_key", "host", "x.line", "x.chars")
+    counted = saved(rows.groupBy("host", "row_key").agg(F.count("*").alias("copies")))
     held = saved(lines.groupBy("host", "line", "row_key").agg(F.max("chars").alias("chars"), F.count("*").alias("times")))
     common = held.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") >= line_documents)
-    sizes = rows.groupBy("host").agg(F.count("*").alias("host_documents"))
+    sizes = counted.groupBy("host").agg(F.count("*").alias("host_documents"))
     common = common.join(sizes, "host").where(F.col("holders") > line_share * F.col("host_documents")).select("host", "line")
     removed = held.join(common, ["host", "line"]).groupBy("row_key").agg(F.sum(F.col("chars") * F.col("times")).alias("boilerplate"))
+    removed = removed.join(counted.where("copies > 1").select("row_key", "copies"), "row_key", "left")
+    removed = removed.select("row_key", (F.col("boilerplate") / F.coalesce("copies", F.lit(1))).cast("long").alias("boilerplate"))
 
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     boilerplate = F.coalesce("boilerplate", F.lit(0))

@@ -74,6 +74,15 @@ def test_chat_windows_read_back(spark):
     assert windows.where("window > 0 and not startswith(text, '<|turn|>system')").count() == 0
 
 
+def test_repeated_rows_count_once_in_quality_rules(spark):
+    own = " ".join(f"word{chr(97 + i)}" for i in range(25))
+    rows = [(k, f"This notice stands below every article of the site\n{own}", "a") for k in range(30)]
+    judged = lambda found: apply_quality_rules(spark.createDataFrame(found, "doc_id long, text string, source string"))
+    verdicts = lambda found: {tuple(row) for row in judged(found).select("document.doc_id", "boilerplate_chars", "kept").collect()}
+    once = verdicts(rows)
+    assert len(once) == 30 and once == verdicts(rows + rows[:3])
+
+
 def test_quality_rules(spark):
     words = [f"word{i}" for i in range(60)]
     texts = {1: " ".join(words), 2: "say it again and again my dear friend " * 9, 3: None, 4: "too short", 5: " ".join(words[:30]) + "\n# x\n# x\n\n", 6: " ".join(words[:8] * 2 + words)}
