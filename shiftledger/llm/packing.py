@@ -76,12 +76,13 @@ def pack(documents: DataFrame, vocabulary: str, length: int = 2048, end_id: int
     or empty text is the end token alone; repeated rows are packed each.
 
     The ids are written once. Sums over the partitions give each partition its
-    place on the line; nothing else needs an order, so no document moves.
+    place on the line. They are broadcast, being one small row for each
+    partition; nothing else needs an order, so no document moves.
     """
     tokens = saved(tokenised(documents, vocabulary, end_id))
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("part_tokens"))
     ahead = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
-    placed = tokens.join(totals.select("part", ahead.alias("ahead")), "part").withColumn("line", F.col("ahead") + F.col("part_start"))
+    placed = tokens.join(F.broadcast(totals.select("part", ahead.alias("ahead"))), "part").withColumn("line", F.col("ahead") + F.col("part_start"))
     last = F.col("line") + F.col("doc_tokens") - 1
     first_sequence, last_sequence = (F.floor(x / length).cast("long") for x in (F.col("line"), last))
     pieces = placed.select("*", F.explode(F.sequence(first_sequence, last_sequence)).alias("sequence_id"))
