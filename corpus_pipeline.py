@@ -8,7 +8,7 @@ lost executor never costs more than the running stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm.decontamination import find_items
@@ -20,6 +20,11 @@ from shiftledger.llm.quality_classifier import classify, fit
 from shiftledger.llm.storage import saved
 
 
+def row_key() -> Column:
+    """Tells rows apart whose doc_id is missing or repeated; only rows with equal doc_id and text share a key."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that are neither unreadable nor abusive; texts without words stay."""
     scorer = fit(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
@@ -43,9 +48,9 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_items(documents, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("doc_id").alias("leak_id")).distinct()
-    rows = documents.select(F.struct("*").alias("document"), "doc_id")
-    return rows.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti").select("document.*")
+    found = find_items(documents.select(row_key().alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    rows = documents.select(F.struct("*").alias("document"), row_key().alias("row_key"))
+    return rows.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
