@@ -25,11 +25,12 @@ NO_ID = (1 << 63) - 1
 def into_blocks(documents: DataFrame, blocks: int) -> DataFrame:
     """The documents as (block, doc_id, text, document), where ``document`` holds the columns besides text.
 
-    A row without doc_id counts as the last one.
+    A row without doc_id counts as the last one. The text helps to choose the
+    block, so rows that lack a doc_id or share one are dealt over all blocks.
     """
     others = [documents[name] for name in documents.columns if name != "text"]
     return documents.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
         F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         F.struct(*others).alias("document"),
