@@ -32,11 +32,13 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest doc_id; repeated rows become one."""
-    kept = near_duplicates(documents).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key"))
-    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text_key"]).select("document.*")
+    """Of each group of near copies, one row: that with the smallest doc_id; a row without doc_id counts as the last."""
+    keyed = documents.select(row_key().alias("row_key"), "doc_id", "text")
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    rows = documents.select(F.struct("*").alias("document"), row_key().alias("row_key"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
