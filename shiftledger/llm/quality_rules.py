@@ -51,7 +51,8 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", line_share:
 
     Returns ``document`` (a struct of the input's columns besides text),
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``boilerplate_chars``, ``base_failed`` and ``kept``.
+    ``text`` without its boilerplate lines, ``boilerplate_chars``, ``base_failed``
+    and ``kept``.
 
     A document fails the base rules with fewer than 20 words or with over 30 %
     of its words in repeated windows. Beyond that, a line counts as boilerplate
@@ -60,7 +61,8 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", line_share:
     case, with digits and blanks levelled. A document is rejected when
     boilerplate makes up more than ``depleted`` of its characters in words.
 
-    A null text has no words and fails; documents without a host share one.
+    The counts but ``boilerplate_chars`` are of the whole text. A null text has no
+    words, fails and comes back empty; documents without a host share one.
     Repeated rows count as one document and get the same verdict.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -72,25 +74,29 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", line_share:
         source.alias("host"),
         text.cast("string").alias("text"),
     )
-    measured = rows.select("document", "row_key", _measures(F.col("text")).alias("m")).select(
-        "document", "row_key", F.col("m.words.n").cast("long").alias("n_words"), "m.word_chars", "m.n_symbols", "m.n_dup_lines",
+    measured = rows.select("document", "row_key", "text", _measures(F.col("text")).alias("m")).select(
+        "document", "row_key", "text", F.col("m.words.n").cast("long").alias("n_words"), "m.word_chars", "m.n_symbols", "m.n_dup_lines",
         F.col("m.words.repeated").cast("long").alias("n_repeat_words"),
     )
 
     level = lambda line: F.lower(F.regexp_replace(F.regexp_replace(line, r"[0-9]+", "0"), f"{BLANK}+", " "))
     chars = lambda line: F.length(without(line, " \t\n\x0b\f\r"))
-    line = F.explode(F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(level(x))).alias("line"), chars(x).alias("chars"))))
+    key = lambda line: F.xxhash64(F.trim(level(line)))
+    line = F.explode(F.transform(F.split("text", "\n"), lambda x: F.struct(key(x).alias("line"), chars(x).alias("chars"))))
     lines = rows.select("row_key", "host", line.alias("x")).where("x.chars > 0").select("row_key", "host", "x.line", "x.chars")
     counted = saved(rows.groupBy("host", "row_key").agg(F.count("*").alias("copies")))
     held = saved(lines.groupBy("host", "line", "row_key").agg(F.max("chars").alias("chars"), F.count("*").alias("times")))
     common = held.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") >= line_documents)
     sizes = counted.groupBy("host").agg(F.count("*").alias("host_documents"))
     common = common.join(sizes, "host").where(F.col("holders") > line_share * F.col("host_documents")).select("host", "line")
-    removed = held.join(common, ["host", "line"]).groupBy("row_key").agg(F.sum(F.col("chars") * F.col("times")).alias("boilerplate"))
+    removed = held.join(common, ["host", "line"]).groupBy("row_key")
+    removed = removed.agg(F.sum(F.col("chars") * F.col("times")).alias("boilerplate"), F.collect_set("line").alias("common_lines"))
     removed = removed.join(counted.where("copies > 1").select("row_key", "copies"), "row_key", "left")
-    removed = removed.select("row_key", (F.col("boilerplate") / F.coalesce("copies", F.lit(1))).cast("long").alias("boilerplate"))
+    removed = removed.select("row_key", (F.col("boilerplate") / F.coalesce("copies", F.lit(1))).cast("long").alias("boilerplate"), "common_lines")
 
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     boilerplate = F.coalesce("boilerplate", F.lit(0))
-    judged = measured.join(removed, "row_key", "left").withColumns({"boilerplate_chars": boilerplate, "base_failed": base_failed})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= depleted * F.col("word_chars"))).drop("row_key", "boilerplate")
+    own_lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common_lines", key(x)))
+    cleaned = F.when(F.col("common_lines").isNull(), F.col("text")).otherwise(F.array_join(own_lines, "\n"))
+    judged = measured.join(removed, "row_key", "left").withColumns({"text": cleaned, "boilerplate_chars": boilerplate, "base_failed": base_failed})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= depleted * F.col("word_chars"))).drop("row_key", "boilerplate", "common_lines")

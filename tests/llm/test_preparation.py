@@ -104,6 +104,15 @@ def test_boilerplate_rejects_depleted_documents(spark):
     assert kept == {99}
 
 
+def test_boilerplate_lines_are_cut_from_the_text(spark):
+    own = " ".join(f"word{chr(97 + i)}" for i in range(25))
+    rows = [(i, f"Page {i} of  the site\n{own}\n\n  own line {'x' * i}\nPAGE 7 of the site", "a") for i in range(30)]
+    rows += [(90, f"Page 1 of the site\n{own}", "b"), (91, None, "a")]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("document.doc_id", "text", "kept").collect()
+    texts = {row.doc_id: row.text for row in found}
+    assert texts == {i: f"\n  own line {'x' * i}" for i in range(30)} | {90: rows[30][1], 91: ""}
+
+
 def test_url_rules_and_templates(spark):
     rules = [Rule("bad.org", "/", "block"), Rule("bad.org", "/ok/", "allow"), Rule("mixed.org", "/ads/1", "block")]
     urls = ["http://A.BAD.org/x?q=/ok/", "https://bad.org/ok/1#a", "http://notbad.org/x", None, "bad.org/x", "http://bad.org?x", *(f"http://mixed.org/ads/{i}" for i in range(10, 30))]
