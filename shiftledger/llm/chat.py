@@ -20,6 +20,31 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
+def placed_turns(conversations: DataFrame, share: int, history: int) -> DataFrame:
+    """Every turn with its place ``at`` in the conversation, its ``span`` of about ``share`` tokens and the ``windows`` that hold it.
+
+    Spans are numbered without gaps, so a turn needs only the number of the last
+    one to tell where it is repeated: the system turn in all later windows, the
+    last ``history`` tokens of a span in the next.
+    """
+    order = ["turn", "role", "text"]
+    turns = conversations.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    tokens = F.floor(F.octet_length("text") / 4) + 4
+    ordered = Window.partitionBy("conv_id").orderBy(*order)
+    ahead = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    turns = turns.withColumns({"size": tokens, "upto": F.sum(tokens).over(ahead), "at": F.count("*").over(ahead)})
+    turns = turns.withColumn("share", F.floor((F.col("upto") - 1) / share))
+    begins = (F.col("share") > F.lag("share").over(ordered)).cast("int")
+    turns = turns.withColumn("begins", F.coalesce(begins, F.lit(0))).withColumn("span", F.sum("begins").over(ahead).cast("int"))
+    after = Window.partitionBy("conv_id", "span").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    turns = turns.withColumns({"last": F.max("span").over(Window.partitionBy("conv_id")), "to_end": F.sum("size").over(after)})
+    repeated = (F.col("to_end") <= history) & (F.col("span") < F.col("last"))
+    until = F.when((F.col("at") == 1) & (F.col("role") == "system"), F.col("last")).otherwise(F.col("span") + repeated.cast("int"))
+    return turns.select("conv_id", "at", "role", "text", "span", F.sequence("span", until).alias("windows"))
+
+
 def chat_windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
     """Write each conversation as one or more windows of about ``budget`` tokens.
 
@@ -37,25 +62,8 @@ def chat_windows(conversations: DataFrame, budget: int = 1024, history: int = 25
     A null text or role is empty; equal turn numbers are ordered by role and
     text. Other columns are ignored.
     """
-    share = budget - history
-    order = ["turn", "role", "text"]
-    turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    tokens = F.floor(F.octet_length("text") / 4) + 4
-    ahead = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumns({"size": tokens, "upto": F.sum(tokens).over(ahead), "at": F.count("*").over(ahead)})
-    turns = turns.withColumn("span", F.floor((F.col("upto") - 1) / share).cast("int"))
-    whole = Window.partitionBy("conv_id")
-    after = Window.partitionBy("conv_id", "span").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumns({
-        "spans": F.collect_set("span").over(whole), "to_end": F.sum("size").over(after),
-        "system": (F.col("at") == 1) & (F.col("role") == "system"),
-    })
-    following = F.slice(F.array_sort(F.filter("spans", lambda s: s > F.col("span"))), 1, 1)
-    repeats = F.when(F.col("system"), F.filter("spans", lambda s: s > F.col("span"))).when(F.col("to_end") <= history, following)
-    windows = F.concat(F.array("span"), F.coalesce(repeats, F.array().cast("array<int>")))
-    placed = turns.select("conv_id", "at", "role", "text", "span", F.explode(windows).alias("window"))
+    turns = placed_turns(conversations, budget - history, history)
+    placed = turns.select("conv_id", "at", "role", "text", "span", F.explode("windows").alias("window"))
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(BODY))
     placed = placed.select("conv_id", "window", "at", "role", (F.col("span") < F.col("window")).alias("repeated"), head.alias("head"), escaped(F.col("text")).alias("body"))
 

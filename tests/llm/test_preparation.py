@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftledger.llm.chat import chat_windows, read_back
+from shiftledger.llm.chat import chat_windows, placed_turns, read_back
 from shiftledger.llm.packing import pack
 from shiftledger.llm.quality_classifier import classify, fit
 from shiftledger.llm.quality_rules import apply_quality_rules
@@ -74,6 +74,16 @@ def test_chat_windows_read_back(spark):
     assert windows.where("window > 0 and not startswith(text, '<|turn|>system')").count() == 0
 
 
+def test_only_the_system_turn_lists_windows(spark):
+    """In a long made-up conversation, no other turn goes to more than its own window and the next."""
+    rows = [(1, turn, "user" if turn else "system", "x" * (9000 if turn == 50 else 400)) for turn in range(400)]
+    turns = placed_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), share=300, history=120)
+    widths = {row["at"]: len(row["windows"]) for row in turns.select("at", "windows").collect()}
+    assert "spans" not in turns.columns and widths.pop(1) > 100 and max(widths.values()) == 2
+    numbers = [row["window"] for row in turns.select(F.explode("windows").alias("window")).distinct().orderBy("window").collect()]
+    assert numbers == list(range(len(numbers)))
+
+
 def test_repeated_rows_count_once_in_quality_rules(spark):
     own = " ".join(f"word{chr(97 + i)}" for i in range(25))
     rows = [(k, f"This notice stands below every article of the site\n{own}", "a") for k in range(30)]
