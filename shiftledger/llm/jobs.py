@@ -12,11 +12,14 @@ from shiftledger.llm.decontamination import find_items
 from shiftledger.llm.near_duplicates import near_duplicates
 from shiftledger.llm.packing import pack
 from shiftledger.llm.passages import remove_repeated_passages
+from shiftledger.llm.personal_data import listed, personal_data
 from shiftledger.llm.quality_classifier import classify, fit
 from shiftledger.llm.quality_rules import apply_quality_rules
+from shiftledger.llm.storage import saved
 from shiftledger.llm.substrings import remove_repeated_substrings
 from shiftledger.llm.tokens import token_count
 from shiftledger.llm.url_filter import Rule, filter_urls
+from shiftledger.llm.vector_codes import compress
 
 #: Hosts and paths that editors have judged.
 URL_RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
@@ -90,3 +93,22 @@ def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, verbatim or with up to a fifth of the words edited."""
     return find_items(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how many of each common kind, a digest of their places, and all places."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    found = documents.select("doc_id", personal_data(F.col("text")).alias("found"))
+    kinds = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    common = listed(F.filter("found", lambda span: span["kind"].isin(*kinds)))
+    return found.select("doc_id", *map(count, kinds), F.sha2(common, 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as a code of 16 parts, with its error and that of all embeddings with its label."""
+    codes, books = compress(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label"))
+    coded = saved(codes.select("vector.vec_id", "code", "error", "vector.label"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    found = coded.join(totals, F.col("label").eqNullSafe(F.col("of")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(books.digest).alias("codebooks_sha256"))
