@@ -14,27 +14,37 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import join_on, keep_best_source
+from ..operators.joins import join_on
 from ..session import materialize
-from ..sources.archive import file_order, is_eligible, list_archive, manifest, newest_files
+from ..sources.archive import is_eligible, list_archive, manifest, newest_files, numbered_files
 from ..sources.files import read_extracts
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS
 from .timecards import clean_timecards, eligible_lines, work_date
 
 
-def merge_into_history(history: DataFrame, raw: DataFrame) -> DataFrame:
-    """Base history plus, for each employee-day it lacks, the lines of the best file in ``raw`` that has the day.
+def added_lines(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """For each employee-day that the base history lacks, the lines of the best file in ``raw`` that has the day.
 
-    The contest needs only each raw line's employee, work date and path, so
-    only these are read and parsed for it; the other columns are parsed for
-    the winning lines alone.
+    The contest needs only each raw line's employee, work date and file, and the
+    files are numbered once, so it is a minimum of numbers over narrow rows.
+    Days that the history holds leave it before any line is matched, and only
+    winning lines are parsed in full.
     """
     day = ["employee_id", "__date"]
+    dated = join_on(raw.withColumn("__date", work_date("work_summary_work_date")), numbered_files(raw), ["file_path"])
     held = history.select("employee_id", F.col("work_summary_work_date").alias("__date")).distinct()
-    held = held.withColumn("__source", F.struct(F.lit(-1).alias("age"), F.lit("").alias("path")))
-    dated = raw.withColumns({"__date": work_date("work_summary_work_date"), "__source": file_order("file_path")})
-    winners = keep_best_source(dated, day, "__source", held)
-    return history.select(*HISTORY_COLUMNS).unionByName(clean_timecards(winners).select(*HISTORY_COLUMNS))
+    best = join_on(dated.groupBy(*day).agg(F.min("file_no").alias("file_no")), held, day, "left_anti")
+    return clean_timecards(join_on(dated, best, [*day, "file_no"])).select(*HISTORY_COLUMNS)
+
+
+def merge_into_history(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """Base history plus the lines that ``raw`` adds to it."""
+    return history.select(*HISTORY_COLUMNS).unionByName(added_lines(history, raw))
+
+
+def newest_lines(raw: DataFrame, n: int = 45) -> DataFrame:
+    """The raw lines of the newest ``n`` eligible extract files."""
+    return raw.where(F.col("file_path").isin(newest_files(raw, n)))
 
 
 def refresh_history(history: DataFrame, raw: DataFrame, n: int = 45) -> DataFrame:
@@ -45,7 +55,7 @@ def refresh_history(history: DataFrame, raw: DataFrame, n: int = 45) -> DataFram
     as history and the same files adds nothing, since every day of the files
     is then held by the history.
     """
-    return merge_into_history(history, raw.where(F.col("file_path").isin(newest_files(raw, n))))
+    return merge_into_history(history, newest_lines(raw, n))
 
 
 def refresh_from_archive(spark: SparkSession, history: DataFrame, root: str, n: int = 45) -> DataFrame:

@@ -4,7 +4,8 @@ A job reads ``<data_dir>/<table>.parquet``, composes the plans of this
 package, writes a table where the job's output is a deliverable (merged
 histories, exported reports, quarantine), and returns the result.  Written
 tables go under the session's output folder (see ``shiftledger.session``)
-at a path fixed by the job and its inputs, so a rerun replaces them.
+at a path fixed by the job and its inputs. A rerun publishes a new state there;
+results read from an earlier one stay readable (see ``sources.published``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ..session import checkpoint_dir, configure, materialize, table_path
 from ..streaming import departures as departures_stream
 from ..streaming import history as history_stream
 from ..sources.archive import DEFAULT_NEWEST, manifest, newest_files
-from ..sources.files import read_by_key, write_by_key, write_snapshot, write_table
+from ..sources.published import PublishedTable
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, Tables
 from . import analytics, categorize, flights, forecast, history, model, reports, rest, timecards
 
@@ -34,10 +35,9 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _write_read(spark: SparkSession, df: DataFrame, name: str, *identity, sort_by=None) -> DataFrame:
-    path = table_path(spark, name, *identity)
-    write_table(df, path, sort_by=sort_by)
-    return spark.read.parquet(path)
+def _published(spark: SparkSession, df: DataFrame, name: str, *identity, column: str | None = None) -> DataFrame:
+    """``df`` as the new state of the job's table, in parts by ``column`` if it is given, read back."""
+    return PublishedTable(spark, table_path(spark, name, *identity)).replace(df, column)
 
 
 # ---------------------------------------------------------------- timecards
@@ -59,8 +59,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable extract lines with their reason, in a quarantine table; the good lines go to a clean table beside it."""
     t = _tables(spark, data_dir)
     good, bad = timecards.quarantine(t.hours_snapshots(), t.pay_codes())
-    write_table(good, table_path(spark, "accepted_lines", data_dir))
-    return _write_read(spark, bad, "quarantine", data_dir)
+    _published(spark, good, "accepted_lines", data_dir)
+    return _published(spark, bad, "quarantine", data_dir)
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,22 +93,28 @@ def new_employee_days(spark: SparkSession, data_dir: str, n: int = DEFAULT_NEWES
 
 
 def refreshed_history(spark: SparkSession, data_dir: str, n: int = DEFAULT_NEWEST) -> DataFrame:
-    """The base history refreshed from the newest ``n`` files, written as a new table and read back."""
+    """The base history refreshed from the newest ``n`` files, for jobs that only read it.
+
+    Only the added lines are written; the base is read where it lies.
+    """
     t = _tables(spark, data_dir)
-    merged = history.refresh_history(t.hours_history(), t.hours_snapshots(), n)
-    return _write_read(spark, merged, "refreshed_history", data_dir, n)
+    base = t.hours_history()
+    added = materialize(history.added_lines(base, history.newest_lines(t.hours_snapshots(), n)))
+    return base.select(*HISTORY_COLUMNS).unionByName(added)
 
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest 45 daily extract files into the base history."""
-    return refreshed_history(spark, data_dir, DEFAULT_NEWEST)
+    """Merge the newest 45 daily extract files into the base history, written as a new table."""
+    t = _tables(spark, data_dir)
+    merged = history.refresh_history(t.hours_history(), t.hours_snapshots(), DEFAULT_NEWEST)
+    return _published(spark, merged, "refreshed_history", data_dir)
 
 
 def merge_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from the base and every eligible dated extract file."""
     t = _tables(spark, data_dir)
     merged = history.merge_all_snapshots(t.hours_history(), t.hours_snapshots())
-    return _write_read(spark, merged, "merged_history", data_dir)
+    return _published(spark, merged, "merged_history", data_dir)
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +123,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = history.backfill_history(t.hours_snapshots())
     # The second key lets lines without a date, or of one busy date, spread over several tasks.
     order = [F.col("work_summary_work_date").asc_nulls_last(), F.col("employee_id").asc_nulls_last()]
-    written = _write_read(spark, lines, "backfilled_history", data_dir, sort_by=order)
+    written = _published(spark, lines.orderBy(*order), "backfilled_history", data_dir)
     # Reading files back may pack them in another order; the result is delivered sorted.
     return written.orderBy(*order)
 
@@ -133,10 +139,9 @@ def history_snapshot_write(spark: SparkSession, data_dir: str, run_date=DEFAULT_
     """Store the refreshed history as the partition of ``run_date``; return its row count."""
     run = to_date(run_date)
     refreshed = refreshed_history(spark, data_dir)
-    root = table_path(spark, "history_by_run_date", data_dir)
-    write_snapshot(refreshed.withColumn("run_date", F.lit(run)), root)
-    part = spark.read.parquet(root).where(F.col("run_date") == F.lit(run))
-    return part.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+    copies = PublishedTable(spark, table_path(spark, "history_by_run_date", data_dir))
+    copy = copies.replace_parts(refreshed.withColumn("run_date", F.lit(run)), "run_date")
+    return copy.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def daily_run_replay(spark: SparkSession, data_dir: str, first=REPLAY_FIRST, last=REPLAY_LAST) -> DataFrame:
@@ -144,7 +149,7 @@ def daily_run_replay(spark: SparkSession, data_dir: str, first=REPLAY_FIRST, las
     t = _tables(spark, data_dir)
     counts, final = history.replay_runs(spark, t.hours_history(), t.hours_snapshots(),
                                         to_date(first), to_date(last))
-    write_table(final, table_path(spark, "replayed_history", data_dir, first, last))
+    _published(spark, final, "replayed_history", data_dir, first, last)
     return counts
 
 
@@ -299,7 +304,7 @@ def daily_report_frame(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     as_of = to_date(as_of)
     day = day if day is not None else _report_day_hours(spark, data_dir)
     report = reports.daily_report(day, t.hour_categories(), _daily_forecast(t), _departures(t), as_of)
-    return _write_read(spark, report, "daily_report", data_dir, as_of)
+    return _published(spark, report, "daily_report", data_dir, as_of)
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +318,7 @@ def budget_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     as_of = to_date(as_of)
     lines = _report_lines(spark, data_dir)
     report = reports.budget_report(lines, t.hour_categories(), forecast.daily_budget(t.budget_plan()), as_of)
-    return _write_read(spark, report, "budget_report", data_dir, as_of)
+    return _published(spark, report, "budget_report", data_dir, as_of)
 
 
 def workgroup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,26 +330,21 @@ def workgroup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = categorize.with_pay_codes(kept.select(*HISTORY_COLUMNS), t.pay_codes(), "inner")
     cat = categorize.with_categories(coded, t.hour_categories(), "inner")
     placed = categorize.with_stations(cat, t.stations(), "inner")
-    return _write_read(spark, reports.workgroup_report(placed), "workgroup_report", data_dir)
+    return _published(spark, reports.workgroup_report(placed), "workgroup_report", data_dir)
 
 
 def mtd_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Month-to-date hours and over-forecast flag, one output per broad category."""
     report = daily_report_frame(spark, data_dir, as_of)
-    mtd = reports.mtd_report(report)
-    path = table_path(spark, "mtd_report", data_dir, to_date(as_of))
-    write_table(mtd, path, partition_by=["broad_cat"])
-    back = spark.read.parquet(path)
-    return back.select(*mtd.columns)
+    return _published(spark, reports.mtd_report(report), "mtd_report", data_dir, to_date(as_of), column="broad_cat")
 
 
 def export_reports_by_station(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write one file per station of the daily report; return stations and rows written."""
     report = daily_report_frame(spark, data_dir, as_of)
-    path = table_path(spark, "report_by_station", data_dir, to_date(as_of))
-    write_by_key(report, path, "station")
-    back = read_by_key(spark, path, "station")
-    return back.groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
+    # All rows of a station go to one task, which writes its file; the report grid bounds their number.
+    files = _published(spark, report.repartition("station"), "report_by_station", data_dir, to_date(as_of), column="station")
+    return files.groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def monthly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,11 +540,4 @@ def streaming_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _stream_paths(spark, "streamed_departures", data_dir)
     q = departures_stream.start_departures_stream(spark, t.path("flight_history"), t.stations(), out, ck)
     q.awaitTermination()
-    return spark.read.parquet(out)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "dt", "DataFrame", "SparkSession", "F", "to_date", "configure", "table_path",
-    "DEFAULT_NEWEST", "manifest", "newest_files", "read_by_key", "write_by_key", "write_snapshot", "write_table",
-    "EMPLOYEE_DAY", "HISTORY_COLUMNS", "Tables", "analytics", "categorize", "flights", "forecast",
-    "history", "model", "reports", "rest", "timecards", "checkpoint_dir", "trim_ws", "materialize", "departures_stream", "history_stream"}]
+    return PublishedTable(spark, out).read()

@@ -55,6 +55,12 @@ def newest_files(paths: DataFrame, n: int = DEFAULT_NEWEST) -> list[str]:
     return [row[0] for row in files.orderBy(file_order("file_path")).limit(n).collect()]
 
 
+def numbered_files(paths: DataFrame) -> DataFrame:
+    """Each distinct ``file_path`` with its ``file_no``, the best file first; one row per file, so one task can order them."""
+    files = paths.select("file_path").distinct()
+    return files.withColumn("file_no", F.row_number().over(Window.orderBy(file_order("file_path"))))
+
+
 def manifest(paths: DataFrame, n: int = DEFAULT_NEWEST) -> DataFrame:
     """Manifest of distinct ``file_path`` values: date, exclusion, rank and newest-``n`` selection.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.flights import captain_rows
+from ..sources.published import PublishedTable
 from ..sources.tables import FLIGHT_SCHEMA, LEG_KEY
 
 
@@ -28,7 +29,7 @@ def departures_stream(flights: DataFrame, stations: DataFrame) -> DataFrame:
 def start_departures_stream(spark: SparkSession, source_dir: str, stations: DataFrame, out_path: str,
                             checkpoint: str, max_files: int | None = None,
                             available_now: bool = True):
-    """Start the stream; after every batch the full count table is rewritten at ``out_path``."""
+    """Start the stream; after every batch the full count table is published anew at ``out_path``."""
     reader = spark.readStream.schema(FLIGHT_SCHEMA)
     reader = reader.option("recursiveFileLookup", "true")
     if max_files:
@@ -36,7 +37,7 @@ def start_departures_stream(spark: SparkSession, source_dir: str, stations: Data
     counts = departures_stream(reader.parquet(source_dir), stations)
 
     def publish(df: DataFrame, _batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
+        PublishedTable(spark, out_path).replace(df)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

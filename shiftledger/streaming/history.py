@@ -5,10 +5,12 @@ partitioned by ``year_month``: for every employee-day in the batch, the best
 source among the table's current one and the batch's files wins, and all of
 the winner's lines replace the day's lines.  The base history always wins,
 otherwise the newest file (ties by path).  Only the months a batch touches
-are read and rewritten (dynamic partition overwrite).
+are read and written anew; they take effect together, by one change of the
+table's pointer (see ``sources.published``).
 
 The upsert is idempotent: replaying a batch whose files are already in the
-table gives the same table, because the lines that the batch put there before are taken out first.  Structured Streaming replays an
+table gives the same table, because the lines that the batch put there before
+are taken out first.  Structured Streaming replays an
 unfinished batch after a restart from the checkpoint, so a stop at any point
 neither loses nor doubles lines.  Files may arrive in any order, and one
 file's lines may be spread over several batches: lines remember their batch,
@@ -19,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.joins import keep_best_source
 from ..plans.categorize import categorize_lines
@@ -27,6 +28,7 @@ from ..plans.reports import daily_hours
 from ..plans.timecards import clean_timecards
 from ..session import materialize
 from ..sources.archive import file_date, is_excluded
+from ..sources.published import PublishedTable
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA
 
 _FAR_FUTURE = "9999-12-31"
@@ -62,17 +64,11 @@ def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep_best_source(ranked, EMPLOYEE_DAY, "__rank").drop("__rank")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ensure_state(spark: SparkSession, path: str, history: DataFrame) -> None:
     """Create the history table from the base history unless it already exists."""
-    if read_state(spark, path) is None:
-        base_state(history).write.mode("overwrite").partitionBy("year_month").parquet(path)
+    table = PublishedTable(spark, path)
+    if not table.exists():
+        table.replace_parts(base_state(history), "year_month")
 
 
 def _months(df: DataFrame) -> list:
@@ -80,12 +76,8 @@ def _months(df: DataFrame) -> list:
     return [r[0] for r in df.select("year_month").distinct().collect()]
 
 
-def _month_filter(months) -> F.Column:
-    present = [m for m in months if m is not None]
-    cond = F.col("year_month").isin(*present) if present else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col("year_month").isNull()
-    return cond
+def _hours(history: DataFrame, lookups: dict) -> DataFrame:
+    return daily_hours(categorize_lines(history, lookups["pay_codes"], lookups["hour_categories"], lookups["stations"]))
 
 
 def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, state_path: str,
@@ -95,16 +87,11 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, state_
     months = _months(incoming)
     if not months:
         return
-    earlier = F.col("src_batch") != batch_id
-    current = spark.read.parquet(state_path).where(_month_filter(months) & earlier)
-    merged = materialize(upsert(current, incoming))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year_month").parquet(state_path))
+    state = PublishedTable(spark, state_path)
+    current = state.read(months).where(F.col("src_batch") != batch_id)
+    state.replace_parts(upsert(current, incoming), "year_month")
     if hours_path is not None and lookups is not None:
-        hist = spark.read.parquet(state_path).where(_month_filter(months))
-        lines = categorize_lines(hist, lookups["pay_codes"], lookups["hour_categories"], lookups["stations"])
-        (daily_hours(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year_month").parquet(hours_path))
+        PublishedTable(spark, hours_path).replace_parts(_hours(state.read(months), lookups), "year_month")
 
 
 def start_history_stream(spark: SparkSession, source_dir: str, history: DataFrame, state_path: str,
@@ -113,10 +100,8 @@ def start_history_stream(spark: SparkSession, source_dir: str, history: DataFram
                          available_now: bool = True):
     """Start the stream of raw extract files into the history table; returns the query handle."""
     ensure_state(spark, state_path, history)
-    if hours_path is not None and lookups is not None and read_state(spark, hours_path) is None:
-        lines = categorize_lines(spark.read.parquet(state_path), lookups["pay_codes"],
-                                 lookups["hour_categories"], lookups["stations"])
-        daily_hours(lines).write.mode("overwrite").partitionBy("year_month").parquet(hours_path)
+    if hours_path is not None and lookups is not None and not PublishedTable(spark, hours_path).exists():
+        PublishedTable(spark, hours_path).replace_parts(_hours(PublishedTable(spark, state_path).read(), lookups), "year_month")
     reader = spark.readStream.schema(RAW_EXTRACT_SCHEMA)
     reader = reader.option("recursiveFileLookup", "true")
     if max_files:
@@ -131,10 +116,10 @@ def start_history_stream(spark: SparkSession, source_dir: str, history: DataFram
 
 def history_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The maintained history in the column layout of the base history."""
-    return spark.read.parquet(state_path).select(*HISTORY_COLUMNS)
+    return PublishedTable(spark, state_path).read().select(*HISTORY_COLUMNS)
 
 
 def hours_table(spark: SparkSession, hours_path: str) -> DataFrame:
     cols = ["work_summary_work_date", "year_month", "as_task_bins", "broad_cat", "station", "department",
             "actual_hours"]
-    return spark.read.parquet(hours_path).select(*cols)
+    return PublishedTable(spark, hours_path).read().select(*cols)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from table_comparison import assert_same_rows, data_dir, rows_of_spark
 from shiftledger.plans import flights, history, jobs
+from shiftledger.sources.published import PublishedTable
 from shiftledger.sources.tables import HISTORY_COLUMNS, Tables
 from shiftledger.streaming import departures as dep_stream
 from shiftledger.streaming import history as hist_stream
@@ -78,6 +79,25 @@ def test_replayed_batch_changes_nothing(spark, small):
     assert_same_rows(twice, once)
 
 
+def test_stop_before_the_pointer_changes_loses_and_doubles_nothing(spark, small, tmp_path, monkeypatch):
+    t, month = small
+    state, whole = str(tmp_path / "state"), str(tmp_path / "whole")
+    for path in (state, whole):
+        hist_stream.ensure_state(spark, path, t.hours_history())
+    hist_stream.apply_batch(spark, month, 0, whole)
+    before = rows_of_spark(hist_stream.history_table(spark, state), HISTORY_COLUMNS)
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise KeyboardInterrupt
+        stopped.setattr(PublishedTable, "_point_to", stop)
+        with pytest.raises(KeyboardInterrupt):
+            hist_stream.apply_batch(spark, month, 0, state)
+    assert_same_rows(rows_of_spark(hist_stream.history_table(spark, state), HISTORY_COLUMNS), before)
+    hist_stream.apply_batch(spark, month, 0, state)
+    assert_same_rows(rows_of_spark(hist_stream.history_table(spark, state), HISTORY_COLUMNS),
+                     rows_of_spark(hist_stream.history_table(spark, whole), HISTORY_COLUMNS))
+
+
 def test_departures_stream_counts_each_leg_once(spark):
     t = Tables(spark, data_dir("sf0.001"))
     fl = t.flight_history()
@@ -92,7 +112,7 @@ def test_departures_stream_counts_each_leg_once(spark):
     q = dep_stream.start_departures_stream(spark, source, t.stations(), out, ck, max_files=1)
     q.awaitTermination()
     cols = ["work_summary_work_date", "station", "dep_flights_per_day"]
-    got = rows_of_spark(spark.read.parquet(out), cols)
+    got = rows_of_spark(PublishedTable(spark, out).read(), cols)
     want = rows_of_spark(flights.daily_departures(fl, t.stations()), cols)
     assert_same_rows(got, want)
 
