@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .._util import exact_sum
-from ..functions.text import sorted_join, trim_ws
+from ..functions.text import clean_text, sorted_join, trim_ws
 from ..operators.joins import join_on
 from ..operators.rules import ACTUAL_DEPARTMENT_RULES, classify
 
@@ -18,15 +18,23 @@ def split_crosswalk(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pay-code crosswalk and the category list that one sheet holds side by side.
 
     Columns one to four are the pay codes and six to eight the categories,
-    with a blank column between.  The two lists differ in length; a row
-    without a list's key is padding there.
+    with a blank column between.  The two lists differ in length and have
+    nothing to do with each other line by line; a row without any value on one
+    side is padding there.
     """
     at = sheet.toDF(*(f"c{i}" for i in range(1, len(sheet.columns) + 1)))
-    codes = at.select(F.col("c1").alias("hour_type_name"), F.col("c2").alias("time_code_name"),
-                      F.col("c3").cast("string").alias("code_key"), F.col("c4").alias("paid_unpaid"))
-    categories = at.select(F.col("c6").cast("string").alias("key"), F.col("c7").alias("category"),
-                           F.col("c8").alias("broad_cat"))
-    return codes.where(trim_ws("code_key") != ""), categories.where(trim_ws("key") != "")
+
+    def side(names: dict[str, str]) -> DataFrame:
+        return at.select(*(clean_text(F.col(c).cast("string")).alias(name) for c, name in names.items())).dropna("all")
+
+    return (side({"c1": "hour_type_name", "c2": "time_code_name", "c3": "code_key", "c4": "paid_unpaid"}),
+            side({"c6": "key", "c7": "category", "c8": "broad_cat"}))
+
+
+def coded_categories(codes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every row of the crosswalk with the category that its key names, if any."""
+    named = join_on(codes, categories.withColumn("key", F.col("key").cast("string")), [("code_key", "key")], "left", null_safe=False)
+    return named.select("hour_type_name", "time_code_name", "code_key", "paid_unpaid", "category", "broad_cat")
 
 
 def pay_code_lookup(pay_codes: DataFrame) -> DataFrame:

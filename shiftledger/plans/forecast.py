@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .._util import exact
 from ..functions.dates import month_key, parse_month_date
 from ..functions.text import parse_count, trim_ws, whole_non_negative
 from ..operators.columns import drop_matching
@@ -61,15 +62,25 @@ def daily_forecast(forecast: DataFrame, overtime: DataFrame) -> DataFrame:
     return prorate(cells, FORECAST_KEY, "value", "days_in_month", how="mean")
 
 
-def daily_budget(budget: DataFrame) -> DataFrame:
-    """Daily budgeted hours: the key's summed measure over the days of the month, half to even."""
+def budget_long(budget: DataFrame) -> DataFrame:
+    """One row per budget line and measure, with its month and category."""
     kept = drop_matching(budget, "pt|ft")
     dated = kept.withColumn("year_month", month_key(parse_month_date("month")))
-    long = to_long(dated.where(F.col("department").isNotNull()),
+    return to_long(dated.where(F.col("department").isNotNull()),
                    ["station", "department", "year_month", "days_in_month"],
                    {k: v for k, v in BUDGET_MEASURES.items() if k in kept.columns},
                    "as_task_bins", "value")
-    return prorate(long, FORECAST_KEY, "value", "days_in_month", how="sum")
+
+
+def daily_budget(budget: DataFrame) -> DataFrame:
+    """Daily budgeted hours: the key's summed measure over the days of the month, half to even."""
+    return prorate(budget_long(budget), FORECAST_KEY, "value", "days_in_month", how="sum")
+
+
+def monthly_budget(budget: DataFrame) -> DataFrame:
+    """Budgeted hours of the whole month per key; null as soon as one summed value is null."""
+    whole = F.count("value") == F.count(F.lit(1))
+    return budget_long(budget).groupBy(*FORECAST_KEY).agg(F.when(whole, F.sum(exact("value"))).cast("double").alias("budget_hours"))
 
 
 def forecast_duplicate_rows(forecast: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import join_on
 from ..session import materialize
-from ..sources.archive import is_eligible, list_archive, manifest, newest_files, numbered_files
+from ..sources.archive import is_eligible, list_archive, manifest, newest_files, with_file_numbers
 from ..sources.files import read_extracts
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS
 from .timecards import clean_timecards, eligible_lines, work_date
@@ -31,7 +31,7 @@ def added_lines(history: DataFrame, raw: DataFrame) -> DataFrame:
     winning lines are parsed in full.
     """
     day = ["employee_id", "__date"]
-    dated = join_on(raw.withColumn("__date", work_date("work_summary_work_date")), numbered_files(raw), ["file_path"])
+    dated = with_file_numbers(raw).withColumn("__date", work_date("work_summary_work_date"))
     held = history.select("employee_id", F.col("work_summary_work_date").alias("__date")).distinct()
     best = join_on(dated.groupBy(*day).agg(F.min("file_no").alias("file_no")), held, day, "left_anti")
     return clean_timecards(join_on(dated, best, [*day, "file_no"])).select(*HISTORY_COLUMNS)
@@ -63,7 +63,9 @@ def refresh_from_archive(spark: SparkSession, history: DataFrame, root: str, n:
 
     Only the chosen files are opened; the others are listed by name.
     """
-    return merge_into_history(history, read_extracts(spark, newest_files(list_archive(spark, root), n)))
+    files = list_archive(spark, root)
+    chosen = files.where(F.col("file_path").isin(newest_files(files, n)))
+    return merge_into_history(history, read_extracts(spark, dict(chosen.select("location", "file_path").collect())))
 
 
 def merge_all_snapshots(history: DataFrame, raw: DataFrame) -> DataFrame:

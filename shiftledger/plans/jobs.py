@@ -21,9 +21,10 @@ from ..session import checkpoint_dir, configure, materialize, table_path
 from ..streaming import departures as departures_stream
 from ..streaming import history as history_stream
 from ..sources.archive import DEFAULT_NEWEST, manifest, newest_files
+from ..sources.files import read_table, write_planning_file
 from ..sources.published import PublishedTable
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, Tables
-from . import analytics, categorize, flights, forecast, history, model, reports, rest, timecards
+from . import analytics, categorize, flights, forecast, history, model, planning, reports, rest, timecards, versions
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
 REPLAY_FIRST = dt.date(2025, 5, 1)
@@ -153,6 +154,34 @@ def daily_run_replay(spark: SparkSession, data_dir: str, first=REPLAY_FIRST, las
     return counts
 
 
+def refresh_from_extract_folder(spark: SparkSession, root: str, base: DataFrame, n: int = DEFAULT_NEWEST) -> DataFrame:
+    """Merge the newest extract CSVs below ``root`` into ``base``, written as a new table; the base stays as it is."""
+    configure(spark)
+    return _published(spark, history.refresh_from_archive(spark, base, root, n), "history_from_folder", root)
+
+
+def _dated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.dated_days(timecards.eligible_lines(_tables(spark, data_dir).hours_snapshots()))
+
+
+def history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each employee-day that the extracts reported; the versions' lines go to a table beside it."""
+    lines = _dated_days(spark, data_dir)
+    found = materialize(versions.history_versions(lines))
+    _published(spark, versions.version_lines(lines, found), "version_lines", data_dir)
+    return found.drop("file_path")
+
+
+def history_known_on(spark: SparkSession, data_dir: str, date) -> DataFrame:
+    """The timecards as the extracts up to ``date`` reported them, from the table that ``history_versions`` writes."""
+    return versions.known_on(PublishedTable(spark, table_path(spark, "version_lines", data_dir)).read(), to_date(date))
+
+
+def late_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the hours that extracts changed after it closed."""
+    return versions.late_correction_impact(_dated_days(spark, data_dir))
+
+
 # ---------------------------------------------------------------- categorising
 
 
@@ -213,6 +242,13 @@ def paid_unpaid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.paid_unpaid_hours(placed)
 
 
+def load_pay_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """The pay-code master file as two written tables, and each pay code with its category."""
+    configure(spark)
+    codes, categories = categorize.split_crosswalk(read_table(spark, path))
+    return categorize.coded_categories(_published(spark, codes, "pay_codes", path), _published(spark, categories, "hour_categories", path))
+
+
 # ---------------------------------------------------------------- forecasts
 
 
@@ -256,6 +292,28 @@ def budget_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.budget_vs_forecast(_daily_forecast(t), forecast.daily_budget(t.budget_plan()))
 
 
+def forecast_file_draft(spark: SparkSession, data_dir: str, first_month=dt.date(2025, 4, 1)) -> DataFrame:
+    """Next year's hours forecast drafted from last year's hours, written as a planning file and read from it."""
+    draft = planning.forecast_draft(_lines(spark, data_dir), to_date(first_month))
+    path = write_planning_file(draft, table_path(spark, "forecast_draft", data_dir, first_month))
+    return read_table(spark, path, draft.schema)
+
+
+def overtime_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly overtime forecast against actual Total Overtime hours."""
+    t = _tables(spark, data_dir)
+    actual = reports.total_overtime_daily(reports.daily_hours(_lines(spark, data_dir)))
+    return planning.overtime_forecast_accuracy(forecast.overtime_forecast_monthly(t.overtime_forecast()), actual, t.hours_history())
+
+
+def month_end_projection(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hours to the end of the running month against its budget."""
+    t = _tables(spark, data_dir)
+    day = _report_day_hours(spark, data_dir)
+    both = day.unionByName(reports.total_overtime_daily(day))
+    return planning.month_end_projection(both, _daily_forecast(t), forecast.monthly_budget(t.budget_plan()), to_date(as_of))
+
+
 # ---------------------------------------------------------------- flights
 
 
@@ -273,6 +331,13 @@ def daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _departures(_tables(spark, data_dir))
 
 
+def staffing_gap_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff on duty against the departures of the same clock hour."""
+    t = _tables(spark, data_dir)
+    span = _lines(spark, data_dir).agg(F.min("work_summary_work_date"), F.max("work_summary_work_date")).first()
+    return planning.staffing_gap_by_hour(headcount_on_duty(spark, data_dir), planning.departures_by_hour(t.flight_history(), t.stations()), *span)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -490,6 +555,12 @@ def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.employee_department_history(_tables(spark, data_dir).hours_history())
 
 
+def employee_station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose lines go over to another station, since 2023."""
+    t = _tables(spark, data_dir)
+    return planning.employee_station_moves(t.hours_2023().unionByName(t.hours_history()), t.stations())
+
+
 def overtime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days with overtime far above the same weekday's recent level."""
     day = reports.daily_hours(_lines(spark, data_dir))

@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_on
+from ..session import materialize
+from .files import as_plain_path
+
 # Paths that hold files which are not daily extracts: month-end copies, an
 # old year, and a file of made-up sample lines.
 EXCLUDE_CONTAINS = ("EOM Archive", "/2022/")
@@ -17,6 +21,8 @@ EXCLUDE_ENDSWITH = ("Sample Data.csv",)
 # The date stamp a daily extract carries at the end of its name.
 FILE_DATE_PATTERN = r"_([0-9]{8})\.csv$"
 DEFAULT_NEWEST = 45
+# So many file names take a few megabytes.
+MANY_FILES = 50_000
 
 
 def file_date(path) -> F.Column:
@@ -55,10 +61,15 @@ def newest_files(paths: DataFrame, n: int = DEFAULT_NEWEST) -> list[str]:
     return [row[0] for row in files.orderBy(file_order("file_path")).limit(n).collect()]
 
 
-def numbered_files(paths: DataFrame) -> DataFrame:
-    """Each distinct ``file_path`` with its ``file_no``, the best file first; one row per file, so one task can order them."""
-    files = paths.select("file_path").distinct()
-    return files.withColumn("file_no", F.row_number().over(Window.orderBy(file_order("file_path"))))
+def with_file_numbers(lines: DataFrame) -> DataFrame:
+    """The lines with ``file_no``, 1 for the best file: a number that a hash aggregate can take the minimum of.
+
+    There is one row per file to order.  It is sent to all tasks while there are
+    at most MANY_FILES; beyond that the planner chooses the join.
+    """
+    names = lines.select("file_path").distinct()
+    files = materialize(names.select("file_path", F.row_number().over(Window.orderBy(file_order("file_path"))).alias("file_no")))
+    return join_on(lines, F.broadcast(files) if files.count() <= MANY_FILES else files, ["file_path"])
 
 
 def manifest(paths: DataFrame, n: int = DEFAULT_NEWEST) -> DataFrame:
@@ -78,10 +89,12 @@ def manifest(paths: DataFrame, n: int = DEFAULT_NEWEST) -> DataFrame:
 
 
 def list_archive(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Paths of the extract files under ``root``, found recursively without reading their contents."""
-    listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", glob)
-               .load(root)
-               .select(F.col("path").alias("file_path")))
-    return listing
+    """Extract files at any depth below ``root``: ``file_path`` relative to it, and ``location`` to read them from.
+
+    No file is opened. Where the root lies and what it is called does not matter.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString().rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).load(as_plain_path(root)).select(F.col("path").alias("location")))
+    return files.select(F.substring("location", len(full) + 1, 1 << 30).alias("file_path"), "location")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+    DateType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
@@ -62,14 +62,6 @@ LEG_KEY = ["flight_no", "flight_date", "departing_city", "arrival_city", "flight
            "sched_departure_date", "sched_departure_time_raw", "sched_arrival_date",
            "sched_arrival_time"]
 
-MANIFEST_SCHEMA = StructType([
-    StructField("file_path", StringType()),
-    StructField("file_date", DateType()),
-    StructField("excluded", BooleanType()),
-    StructField("rank", IntegerType()),
-    StructField("selected", BooleanType()),
-])
-
 EMPLOYEE_DAY = ["employee_id", "work_summary_work_date"]
 
 
@@ -95,6 +87,9 @@ class Tables:
     def hours_history(self) -> DataFrame:
         return self.read("hours_history", HISTORY_SCHEMA)
 
+    def hours_2023(self) -> DataFrame:
+        return self.read("hours_2023", HISTORY_SCHEMA)
+
     def flight_history(self) -> DataFrame:
         return self.read("flight_history", FLIGHT_SCHEMA)
 

@@ -8,7 +8,7 @@ import zipfile
 
 from shiftledger.operators.columns import relocate, select_columns
 from shiftledger.operators.reshape import to_long, to_wide
-from shiftledger.plans import categorize, history
+from shiftledger.plans import categorize, history, jobs
 from shiftledger.sources import workbook
 from shiftledger.sources.files import read_table
 from shiftledger.sources.tables import HISTORY_SCHEMA
@@ -64,27 +64,40 @@ def test_large_groups_go_on_in_further_workbooks(spark, tmp_path, monkeypatch):
 
 
 def test_refresh_from_a_folder_of_extracts(spark, tmp_path):
+    """Neither the root's own name nor the headers' case, blanks and order matter."""
+    root = tmp_path / "2022" / "a+b [c]"
     for name, lines in {
-        "2025/hours_20250110.csv": [HEADER, "1,Jan  2 2025 12:00AM,4,10"],
+        "2025/hours_20250110.csv": ["eMPLOYEE id, wORK sUMMARY  wORK dATE ,WORK DETAIL HOURS,dept,Remark", "1,Jan  2 2025 12:00AM,4,10,x"],
+        "2022/hours_20250112.csv": [HEADER, "5,Jan  2 2025 12:00AM,7,10"],
+        "2025/hours_20250113.csv": [],
+        "2025/hours_20250114.txt": [HEADER, "6,Jan  2 2025 12:00AM,7,10"],
         "2025/hours+late_20250111.csv": ["Dept," + HEADER.rsplit(",", 1)[0], "10,1,Jan  2 2025 12:00AM,5", "10,2,01/03/2025 0:00,6"],
         "EOM Archive/hours_20250131.csv": [HEADER, "3,Jan  2 2025 12:00AM,7,10"],
         "2025/hours_20250101.csv": [HEADER, "4,Jan  1 2025 12:00AM,8,10"],
     }.items():
-        path = tmp_path / name
-        path.parent.mkdir(exist_ok=True)
-        path.write_text("\n".join(lines) + "\n")
-    merged = history.refresh_from_archive(spark, spark.createDataFrame([], HISTORY_SCHEMA), str(tmp_path), n=2)
+        path = root / "archive" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(line + "\n" for line in lines))
+    merged = history.refresh_from_archive(spark, spark.createDataFrame([], HISTORY_SCHEMA), str(root), n=2)
     found = {(r.employee_id, r.work_summary_work_date.day, r.work_detail_hours) for r in merged.collect()}
     assert found == {(1, 2, 5.0), (2, 3, 6.0)}
 
 
-def test_crosswalk_sheet_splits_into_its_two_lists(spark, tmp_path):
-    (tmp_path / "key.csv").write_text("hour_type_name,time_code_name,Code Key,paid_unpaid,,Key,Category,broad_cat\n"
-                                      "STD,MEAL,-na-,paid,,1,Regular Hours,Worked Hours\n"
-                                      "OT1,LL,2,paid,,,,\n")
+def test_crosswalk_file_splits_into_two_written_tables(spark, tmp_path):
+    """Rows without a key but with another value stay; padding goes."""
+    (tmp_path / "key.csv").write_text("\ufeffhour_type_name,time_code_name,code_key,paid_unpaid,,Key,Category,broad_cat\n"
+                                      "STD ,MEAL,-na-,paid,,1,Regular Hours,Worked Hours\n"
+                                      "OT1,LL,2,paid,,,No key yet,NA\n"
+                                      "OT1,LL,2,paid,,2,Overtime 1.5,Worked Hours\n"
+                                      "STD,NA,,unpaid,,,,\n", encoding="utf-8")
     codes, categories = categorize.split_crosswalk(read_table(spark, str(tmp_path / "key.csv")))
-    assert [tuple(r) for r in codes.collect()] == [("STD", "MEAL", "-na-", "paid"), ("OT1", "LL", "2", "paid")]
-    assert [tuple(r) for r in categories.collect()] == [("1", "Regular Hours", "Worked Hours")]
+    assert [tuple(r) for r in codes.collect()] == [
+        ("STD", "MEAL", "-na-", "paid"), ("OT1", "LL", "2", "paid"), ("OT1", "LL", "2", "paid"), ("STD", None, None, "unpaid")]
+    assert [tuple(r) for r in categories.collect()] == [
+        ("1", "Regular Hours", "Worked Hours"), (None, "No key yet", None), ("2", "Overtime 1.5", "Worked Hours")]
+    found = jobs.load_pay_crosswalk(spark, str(tmp_path / "key.csv"))
+    assert sorted(((r.hour_type_name, r.category) for r in found.collect()), key=str) == [
+        ("OT1", "Overtime 1.5"), ("OT1", "Overtime 1.5"), ("STD", None), ("STD", None)]
 
 
 def test_measures_to_rows_and_back(spark):
