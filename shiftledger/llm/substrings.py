@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,18 +49,29 @@ def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Runs:
-    """The starting points of one piece of text, in runs that share their smallest gram."""
+    """The starting points of one piece of text, in runs that share their smallest gram.
+
+    Buckets of whole strings are only worked out for a piece that is asked for them.
+    """
 
     def __init__(self, data: np.ndarray, window: int) -> None:
-        grams = _buckets(mix(data.astype(np.uint64) + np.uint64(1)), 1, min(GRAM, window))
-        self.strings = _buckets(grams, min(GRAM, window), window)
-        smallest = _leftmost_smallest(grams, window - min(GRAM, window) + 1)
+        self.window, self.width = window, min(GRAM, window)
+        self.grams = _buckets(mix(data.astype(np.uint64) + np.uint64(1)), 1, self.width)
+        smallest = _leftmost_smallest(self.grams, window - self.width + 1)
+        self.size = len(smallest)
         self.first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
-        self.last = np.append(self.first[1:], len(smallest)) - 1
-        at = smallest[self.first]
-        self.gram = mix(grams[at] >> _POSITION_BITS)
-        shape = ((self.last - self.first) * (window + 1) + at - self.first).astype(np.uint64)
-        self.run = mix(mix(self.strings[self.first] + shape) + self.strings[self.last] * np.uint64(3))
+        self.last = np.append(self.first[1:], self.size) - 1
+        self.at = smallest[self.first]
+        self.gram = mix(self.grams[self.at] >> _POSITION_BITS)
+
+    @cached_property
+    def strings(self) -> np.ndarray:
+        return _buckets(self.grams, self.width, self.window)
+
+    @cached_property
+    def run(self) -> np.ndarray:
+        shape = ((self.last - self.first) * (self.window + 1) + self.at - self.first).astype(np.uint64)
+        return mix(mix(self.strings[self.first] + shape) + self.strings[self.last] * np.uint64(3))
 
 
 def _pieces(table: pa.Table, window: int) -> Iterator[tuple[int, int, int, _Runs]]:
@@ -83,10 +95,10 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
     All starting points begin in the bucket of a 16-byte gram: the smallest of
     the string they start. Neighbours in the same bucket form a run, which is
     refined by the buckets of later offsets, each round reusing the last one's
-    buckets for twice the length. Runs that are alone in their gram's bucket,
-    or equal to all others there, are settled with one key for the run. Only
-    runs that differ within a bucket are refined to single strings, one run
-    standing for its copies. Bucket identifiers are 64-bit hashes, so they
+    buckets for twice the length. A run that is alone in its gram's bucket is
+    settled and goes no further. The others send a key for the whole run: those
+    equal to all others there are settled too. Only runs that differ within a
+    bucket are refined to single strings, one run standing for its copies. Bucket identifiers are 64-bit hashes, so they
     agree between machines without a global sort.
     """
     buckets = block_count(documents, blocks)
@@ -95,11 +107,27 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
     def places(key: tuple[pa.Scalar, ...], start: int, at: np.ndarray) -> np.ndarray:
         return (key[0].as_py() << 40) + start + at
 
-    def runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def grams(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return packed(key, ((piece.gram, places(key, start, piece.first)) for _, _, start, piece in _pieces(rows_of(table), window)), buckets)
+
+    def with_shared(table: pa.Table, keys: np.ndarray, of: Callable) -> Iterator[tuple[int, int, int, _Runs, np.ndarray]]:
+        """The pieces in which a gram's bucket holds another run, with which of their runs that is."""
+        for i, offset, start, piece in _pieces(table, window):
+            shared = found_in(keys, of(piece.gram))[0]
+            if shared.any():
+                yield i, offset, start, piece, shared
+
+    def shared_mark(gram: np.ndarray) -> np.ndarray:
+        """The key that tells later rounds that a gram's bucket holds several runs, equal or not."""
+        return mix(gram ^ np.uint64(7))
+
+    def runs(key: tuple[pa.Scalar, ...], table: pa.Table, got: pa.Table) -> pa.Table:
         def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for _, _, start, piece in _pieces(rows_of(table), window):
-                yield piece.run, places(key, start, piece.first)
-                yield piece.gram, piece.run.view(np.int64)
+            for _, _, start, piece, shared in with_shared(rows_of(table), unpacked(got)[0], lambda gram: gram):
+                at = places(key, start, piece.first[shared])
+                yield piece.run[shared], at
+                yield shared_mark(piece.gram[shared]), at
+                yield piece.gram[shared], piece.run[shared].view(np.int64)
 
         return packed(key, found(), buckets)
 
@@ -119,9 +147,9 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
 
     def strings(key: tuple[pa.Scalar, ...], table: pa.Table, got: pa.Table) -> pa.Table:
         def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            keys, owner = split(got, 1)
-            for _, _, start, piece in _pieces(rows_of(table), window):
-                at = np.flatnonzero(covered(piece.first, piece.last, settled(key, start, piece, keys, owner)[1], len(piece.strings)))
+            keys, owner = unpacked(got)
+            for _, _, start, piece, _ in with_shared(rows_of(table), keys, shared_mark):
+                at = np.flatnonzero(covered(piece.first, piece.last, settled(key, start, piece, keys, owner)[1], piece.size))
                 yield piece.strings[at], places(key, start, at)
 
         return packed(key, found(), buckets)
@@ -134,10 +162,10 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
         texts = texts_of(table)
         edges = [None] * len(texts)
         (keys, owner), (repeated, _) = split(got, 1), split(got, 2)
-        for i, offset, start, piece in _pieces(table, window):
+        for i, offset, start, piece, _ in with_shared(table, keys, shared_mark):
             copied, single = settled(key, start, piece, keys, owner)
-            starts = covered(piece.first, piece.last, copied, len(piece.strings))
-            at = np.flatnonzero(covered(piece.first, piece.last, single & ~copied, len(piece.strings)))
+            starts = covered(piece.first, piece.last, copied, piece.size)
+            at = np.flatnonzero(covered(piece.first, piece.last, single & ~copied, piece.size))
             starts[at] = found_in(repeated, piece.strings[at])[0]
             if starts.any():
                 if edges[i] is None:
@@ -153,8 +181,9 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
         numbers = [pa.array(x, pa.int64()) for x in ([len(t) for t in texts], n_removed, n_spans)]
         return pa.table([table["document"], table["doc_id"], *numbers, pa.array(kept, pa.binary())], names=result.names)
 
-    first = answers(docs.groupBy("block").applyInArrow(runs, MESSAGE))
-    first = first.withColumn("step", F.lit(1))
-    second = answers(docs.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(strings, MESSAGE))
-    both = first.unionByName(second.withColumn("step", F.lit(2)))
+    def ask(got: DataFrame, collect: Callable) -> DataFrame:
+        return answers(docs.groupBy("block").cogroup(got.groupBy("block")).applyInArrow(collect, MESSAGE))
+
+    of_runs = ask(answers(docs.groupBy("block").applyInArrow(grams, MESSAGE)), runs)
+    both = of_runs.withColumn("step", F.lit(1)).unionByName(ask(of_runs, strings).withColumn("step", F.lit(2)))
     return docs.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(without_repeats, result)
