@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from shiftledger.llm.exchange import MESSAGE, answers, block_count, into_blocks, packed, rows_of, texts_of, unpacked
 from shiftledger.llm.hashing import found_in, mix
 
-#: Length in bytes of the strings that form the first buckets.
-GRAM = 16
+#: Length in bytes of the strings that form the first buckets: long enough that texts seldom share one unless they share more.
+GRAM = 64
 #: Texts are worked on in pieces of so many starting points, so a long text needs no more memory.
 PIECE = 1 << 16
 _POSITION_BITS = np.uint64(20)
@@ -55,7 +55,7 @@ class _Runs:
     """
 
     def __init__(self, data: np.ndarray, window: int) -> None:
-        self.window, self.width = window, min(GRAM, window)
+        self.window, self.width = window, min(GRAM, -(-window // 2))
         self.grams = _buckets(mix(data.astype(np.uint64) + np.uint64(1)), 1, self.width)
         smallest = _leftmost_smallest(self.grams, window - self.width + 1)
         self.size = len(smallest)
@@ -92,7 +92,7 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, blocks:
     cut may split a character). Strings are judged on the input, so all copies
     go. A null text is empty; repeated rows are copies of each other.
 
-    All starting points begin in the bucket of a 16-byte gram: the smallest of
+    All starting points begin in the bucket of a 64-byte gram: the smallest of
     the string they start. Neighbours in the same bucket form a run, which is
     refined by the buckets of later offsets, each round reusing the last one's
     buckets for twice the length. A run that is alone in its gram's bucket is
