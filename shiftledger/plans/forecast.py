@@ -43,12 +43,8 @@ def overtime_forecast_monthly(overtime: DataFrame, rules=OVERTIME_DEPARTMENT_RUL
                        F.lit(TOTAL_OVERTIME).alias("as_task_bins"))
 
 
-def daily_forecast(forecast: DataFrame, overtime: DataFrame) -> DataFrame:
-    """Daily forecast hours: the mean counted monthly value over the days of the month, half to even.
-
-    Forecast rows that share a key (repeated rows, CSA with CSR, several
-    overtime jobs of one department) are averaged.
-    """
+def forecast_cells(forecast: DataFrame, overtime: DataFrame) -> DataFrame:
+    """The monthly values that count in the daily forecast, by station, department, month and category."""
     hours = forecast_long(forecast).select(
         "station",
         recode("department", FORECAST_DEPARTMENTS).alias("department"),
@@ -58,8 +54,21 @@ def daily_forecast(forecast: DataFrame, overtime: DataFrame) -> DataFrame:
     ot = overtime_forecast_monthly(overtime).select(
         "station", "department", "year_month", "as_task_bins",
         whole_non_negative("value").alias("value"), "days_in_month")
-    cells = hours.unionByName(ot).where(F.col("as_task_bins").isin(*FORECAST_KEPT_CATEGORIES))
-    return prorate(cells, FORECAST_KEY, "value", "days_in_month", how="mean")
+    return hours.unionByName(ot).where(F.col("as_task_bins").isin(*FORECAST_KEPT_CATEGORIES))
+
+
+def daily_forecast(forecast: DataFrame, overtime: DataFrame) -> DataFrame:
+    """Daily forecast hours: the mean counted monthly value over the days of the month, half to even.
+
+    Forecast rows that share a key (repeated rows, CSA with CSR, several
+    overtime jobs of one department) are averaged.
+    """
+    return prorate(forecast_cells(forecast, overtime), FORECAST_KEY, "value", "days_in_month", how="mean")
+
+
+def monthly_forecast(forecast: DataFrame, overtime: DataFrame) -> DataFrame:
+    """The mean counted value of the whole month, as ``planned``; null when none counts."""
+    return forecast_cells(forecast, overtime).groupBy(*FORECAST_KEY).agg(F.avg("value").alias("planned"))
 
 
 def budget_long(budget: DataFrame) -> DataFrame:

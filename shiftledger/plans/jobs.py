@@ -15,16 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import to_date
+from ..functions.dates import to_date, trailing_months_bounds
 from ..functions.text import trim_ws
 from ..session import checkpoint_dir, configure, materialize, table_path
+from ..streaming import arrivals as arrivals_stream
 from ..streaming import departures as departures_stream
 from ..streaming import history as history_stream
-from ..sources.archive import DEFAULT_NEWEST, manifest, newest_files
+from ..sources.archive import DEFAULT_NEWEST, file_date, manifest, newest_files
 from ..sources.files import read_table, write_planning_file
 from ..sources.published import PublishedTable
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, Tables
-from . import analytics, categorize, flights, forecast, history, model, planning, reports, rest, timecards, versions
+from . import analytics, audit, categorize, flights, forecast, history, model, planning, reports, rest, timecards, versions
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
 REPLAY_FIRST = dt.date(2025, 5, 1)
@@ -314,6 +315,19 @@ def month_end_projection(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return planning.month_end_projection(both, _daily_forecast(t), forecast.monthly_budget(t.budget_plan()), to_date(as_of))
 
 
+def budget_variance_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What headcount and what hours per head explain of the gap to the budget."""
+    t = _tables(spark, data_dir)
+    return planning.budget_variance_drivers(t.budget_plan(), _lines(spark, data_dir), t.hours_history())
+
+
+def forecast_method_backtest(spark: SparkSession, data_dir: str, first: str = "2024-01", last: str = "2025-03") -> DataFrame:
+    """The planners' monthly forecast against repeating last year's month or the month before."""
+    t = _tables(spark, data_dir)
+    lines = categorize.categorize_lines(t.hours_2023().unionByName(t.hours_history()), t.pay_codes(), t.hour_categories(), t.stations())
+    return planning.forecast_method_backtest(lines, forecast.monthly_forecast(t.hours_forecast(), t.overtime_forecast()), first, last)
+
+
 # ---------------------------------------------------------------- flights
 
 
@@ -432,6 +446,24 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_reconciliation(report, day)
 
 
+def reported_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every line of the refreshed history on its way to the reports."""
+    t = _tables(spark, data_dir)
+    return audit.reported_hours_coverage(refreshed_history(spark, data_dir), t.pay_codes(), t.hour_categories(), t.stations())
+
+
+def daily_report_changes(spark: SparkSession, data_dir: str, run=DEFAULT_AS_OF, previous=DEFAULT_AS_OF - dt.timedelta(days=1)) -> DataFrame:
+    """Why the daily report of ``run`` differs from that of the ``previous`` run; each run's history is a table of its own."""
+    t = _tables(spark, data_dir)
+
+    def history_of(day: dt.date) -> DataFrame:
+        known = t.hours_snapshots().where(file_date("file_path") <= F.lit(day))
+        return _published(spark, history.refresh_history(t.hours_history(), known, DEFAULT_NEWEST), "history_of_run", data_dir, day)
+
+    lines = lambda both: categorize.categorize_lines(both, t.pay_codes(), t.hour_categories(), t.stations(), keep=("run",))
+    return audit.report_changes(history_of(to_date(previous)), history_of(to_date(run)), lines, *trailing_months_bounds(to_date(run)))
+
+
 def hours_per_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worked hours per captain-flown departure by station and day."""
     t = _tables(spark, data_dir)
@@ -612,3 +644,12 @@ def streaming_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     q = departures_stream.start_departures_stream(spark, t.path("flight_history"), t.stations(), out, ck)
     q.awaitTermination()
     return PublishedTable(spark, out).read()
+
+
+def streaming_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per work date, how long it took until its employees' hours were known."""
+    t = _tables(spark, data_dir)
+    state, ck = _stream_paths(spark, "streamed_arrivals", data_dir)
+    q = arrivals_stream.start_arrivals_stream(spark, t.path("hours_snapshots"), t.extract_deliveries(), state, ck)
+    q.awaitTermination()
+    return arrivals_stream.arrival_lag(PublishedTable(spark, state).read())

@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .._util import HOURS_DECIMAL, exact
-from ..functions.dates import MONTH_ABBREVIATIONS, trailing_months_bounds
+from .._util import HOURS_DECIMAL, exact, exact_sum_or_zero
+from ..functions.dates import MONTH_ABBREVIATIONS, month_key, parse_month_date, trailing_months_bounds
 from ..functions.text import trim_ws, whole_non_negative
 from ..operators.joins import join_on
 from ..operators.reshape import stack, to_wide
@@ -113,3 +113,40 @@ def employee_station_moves(lines: DataFrame, stations: DataFrame) -> DataFrame:
     return moves.select("employee_id", F.row_number().over(order).cast("int").alias("move_no"), F.col("before.station").alias("from_station"),
                         F.col("before.work_summary_work_date").alias("last_date"), F.col("before.depts").alias("from_depts"), F.col("station").alias("to_station"),
                         F.col("work_summary_work_date").alias("moved_on"), F.col("depts").alias("to_depts"))
+
+
+def budget_variance_drivers(budget: DataFrame, lines: DataFrame, months: DataFrame) -> DataFrame:
+    """The gap between actual and budgeted regular hours, split into headcount and hours per head, for the given ``months``."""
+    keys = ["station", "department", "year_month"]
+    strict = lambda value: F.when(F.count(value) == F.count(F.lit(1)), F.sum(exact(value))).cast("double")
+    rows = budget.where(F.col("department").isNotNull()).withColumn("year_month", month_key(parse_month_date("month")))
+    planned = rows.groupBy(*keys).agg(strict(F.col("total_hours_bud")).alias("budget_hours"), strict(F.col("pt_headcount") + F.col("ft_headcount")).alias("budget_headcount"))
+    planned = join_on(planned, months.select("year_month").distinct(), ["year_month"], "left_semi", null_safe=False)
+    actual = lines.where(F.col("as_task_bins") == "Regular Hours").groupBy(*keys).agg(
+        exact_sum_or_zero("work_detail_hours").alias("hours"), F.countDistinct("employee_id").alias("heads"))
+    both = join_on(planned, actual, keys, "left").select(
+        *keys, "budget_hours", F.coalesce("hours", F.lit(0.0)).alias("actual_hours"), "budget_headcount", F.coalesce("heads", F.lit(0)).cast("bigint").alias("actual_headcount"))
+    gap = F.col("actual_hours") - F.col("budget_hours")
+    heads = F.when(F.col("budget_headcount") != 0, (F.col("actual_headcount") - F.col("budget_headcount")) * F.col("budget_hours") / F.col("budget_headcount"))
+    return both.withColumns({"gap": gap, "headcount_effect": heads}).withColumn("hours_per_head_effect", F.col("gap") - F.col("headcount_effect"))
+
+
+def forecast_method_backtest(lines: DataFrame, planned: DataFrame, first: str, last: str,
+                             categories=("Regular Hours", "Sick Leave", "Training", "Vacation")) -> DataFrame:
+    """Errors of the planners' monthly forecast, of last year's month and of the month before, over the same months.
+
+    ``planned`` has a row per cell and month with the ``planned`` hours.  Actual
+    hours are moved forward by one and twelve months and meet their month in one
+    aggregate, so no join compares months with each other.
+    """
+    monthly = lines.where(F.col("as_task_bins").isin(*categories)).groupBy(*CELL, "year_month").agg(exact_sum_or_zero("work_detail_hours").alias("hours"))
+    later = lambda count: F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), count), "yyyy-MM")
+    moved = [monthly.select(*CELL, (later(count) if count else F.col("year_month")).alias("year_month"), F.col("hours").alias(name))
+             for name, count in (("actual", 0), ("last_year", 12), ("last_month", 1))]
+    tested = planned.where(F.col("year_month").between(first, last) & F.col("planned").isNotNull())
+    found = stack([*moved, tested.select(*CELL, "year_month", "planned")]).groupBy(*CELL, "year_month").agg(
+        F.max("planned").alias("planned"), *(F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in ("actual", "last_year", "last_month")))
+    error = lambda name: F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error")
+    errors = found.where(F.col("planned").isNotNull()).groupBy(*CELL).agg(
+        F.count(F.lit(1)).alias("months"), F.sum("actual").alias("actual_hours"), error("planned"), error("last_year"), error("last_month"))
+    return join_on(errors, monthly.select(*CELL).distinct(), CELL, "left_semi")

@@ -110,3 +110,6 @@ class Tables:
 
     def budget_plan(self) -> DataFrame:
         return self.read("budget_plan")
+
+    def extract_deliveries(self) -> DataFrame:
+        return self.read("extract_deliveries")
