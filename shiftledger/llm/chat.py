@@ -20,33 +20,43 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
-def placed_turns(conversations: DataFrame, share: int, history: int) -> DataFrame:
-    """Every turn with its place ``at`` in the conversation, its ``span`` of about ``share`` tokens and the ``windows`` that hold it.
-
-    Spans are numbered without gaps, so a turn needs only the number of the last
-    one to tell where it is repeated: the system turn in all later windows, the
-    last ``history`` tokens of a span in the next.
+def placed_turns(conversations: DataFrame, budget: int, history: int, tokens: Column | None = None) -> DataFrame:
+    """Every turn with its place ``at`` in the conversation, its ``size`` in tokens, its ``span`` and the ``windows`` that hold it.
+
+    A window of ``budget`` tokens has room for the system turn, up to ``history``
+    repeated tokens (a quarter of what the system turn leaves, if that is less)
+    and a span. Prefix sums place turns of up to half that room in cells of half
+    of it, by where they start, so that no cell's turns exceed the room; a larger
+    turn is a span of its own. Spans are numbered without gaps, so a turn needs
+    only the number of the last one to tell where it is repeated: the system turn
+    in all later windows, the end of a span in the next, if it fits there.
     """
-    order = ["turn", "role", "text"]
+    counted = F.floor(F.octet_length("text") / 4) + 4 if tokens is None else tokens
     turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(counted, F.lit(0)).alias("size")
     )
-    tokens = F.floor(F.octet_length("text") / 4) + 4
-    ordered = Window.partitionBy("conv_id").orderBy(*order)
+    whole = Window.partitionBy("conv_id")
+    ordered = whole.orderBy("turn", "role", "text")
     ahead = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumns({"size": tokens, "upto": F.sum(tokens).over(ahead), "at": F.count("*").over(ahead)})
-    turns = turns.withColumn("share", F.floor((F.col("upto") - 1) / share))
-    begins = (F.col("share") > F.lag("share").over(ordered)).cast("int")
-    turns = turns.withColumn("begins", F.coalesce(begins, F.lit(0))).withColumn("span", F.sum("begins").over(ahead).cast("int"))
+    turns = turns.withColumn("at", F.count("*").over(ahead))
+    turns = turns.withColumn("is_system", (F.col("at") == 1) & (F.col("role") == "system"))
+    turns = turns.withColumns({"free": budget - F.max(F.when(F.col("is_system"), F.col("size")).otherwise(0)).over(whole), "own": F.when(F.col("is_system"), 0).otherwise(F.col("size"))})
+    repeatable = F.greatest(F.lit(0), F.least(F.lit(history), F.floor(F.col("free") / 4)))
+    turns = turns.withColumns({"repeatable": repeatable, "half": F.greatest(F.lit(1), F.floor((F.col("free") - repeatable) / 2))})
+    turns = turns.withColumns({"cell": F.floor((F.sum("own").over(ahead) - F.col("own")) / F.col("half")), "large": F.col("own") > F.col("half")})
+    other = (F.col("cell") != F.lag("cell").over(ordered)) | F.col("large") | F.lag("large").over(ordered)
+    begins = other & ~F.lag("is_system").over(ordered)
+    turns = turns.withColumn("span", F.sum(F.coalesce(begins, F.lit(False)).cast("int")).over(ahead).cast("int"))
     after = Window.partitionBy("conv_id", "span").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumns({"last": F.max("span").over(Window.partitionBy("conv_id")), "to_end": F.sum("size").over(after)})
-    repeated = (F.col("to_end") <= history) & (F.col("span") < F.col("last"))
-    until = F.when((F.col("at") == 1) & (F.col("role") == "system"), F.col("last")).otherwise(F.col("span") + repeated.cast("int"))
-    return turns.select("conv_id", "at", "role", "text", "span", F.sequence("span", until).alias("windows"))
+    following = F.sum("own").over(whole.orderBy("span").rangeBetween(1, 1))
+    turns = turns.withColumns({"last": F.max("span").over(whole), "to_end": F.sum("own").over(after), "following": following})
+    repeated = ~F.col("is_system") & (F.col("to_end") <= F.col("repeatable")) & (F.col("to_end") + F.col("following") <= F.col("free"))
+    until = F.when(F.col("is_system"), F.col("last")).otherwise(F.col("span") + F.coalesce(repeated, F.lit(False)).cast("int"))
+    return turns.select("conv_id", "at", "role", "text", "size", "span", F.sequence("span", until).alias("windows"))
 
 
-def chat_windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
-    """Write each conversation as one or more windows of about ``budget`` tokens.
+def chat_windows(conversations: DataFrame, budget: int = 1024, history: int = 256, tokens: Column | None = None) -> DataFrame:
+    """Write each conversation as one or more windows of at most ``budget`` tokens.
 
     Takes rows of conv_id, turn, role and text. Returns conv_id, ``window``
     (from 0), ``n_repeated`` (leading turns that an earlier window holds, too),
@@ -55,14 +65,15 @@ def chat_windows(conversations: DataFrame, budget: int = 1024, history: int = 25
 
     Prefix sums of the turns' tokens cut a conversation into spans of whole
     turns. Each window starts with the conversation's system turn, repeats up
-    to ``history`` tokens of the turns before its span, then holds the span. A
-    token is taken as four bytes. A span may exceed its share by part of a
-    turn, since turns are never cut.
+    to ``history`` tokens of the turns before its span, then holds the span.
+    ``tokens`` counts a turn's tokens; without it, four bytes are one and a turn's
+    marks four. Turns are never cut, however long: a window exceeds the budget
+    only where the system turn and one other turn already do.
 
     A null text or role is empty; equal turn numbers are ordered by role and
-    text. Other columns are ignored.
+    text. Other columns are ignored. An empty table gives no windows.
     """
-    turns = placed_turns(conversations, budget - history, history)
+    turns = placed_turns(conversations, budget, history, tokens)
     placed = turns.select("conv_id", "at", "role", "text", "span", F.explode("windows").alias("window"))
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(BODY))
     placed = placed.select("conv_id", "window", "at", "role", (F.col("span") < F.col("window")).alias("repeated"), head.alias("head"), escaped(F.col("text")).alias("body"))

@@ -77,13 +77,30 @@ def test_chat_windows_read_back(spark):
 def test_only_the_system_turn_lists_windows(spark):
     """In a long made-up conversation, no other turn goes to more than its own window and the next."""
     rows = [(1, turn, "user" if turn else "system", "x" * (9000 if turn == 50 else 400)) for turn in range(400)]
-    turns = placed_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), share=300, history=120)
+    turns = placed_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=700, history=120)
     widths = {row["at"]: len(row["windows"]) for row in turns.select("at", "windows").collect()}
     assert "spans" not in turns.columns and widths.pop(1) > 100 and max(widths.values()) == 2
     numbers = [row["window"] for row in turns.select(F.explode("windows").alias("window")).distinct().orderBy("window").collect()]
     assert numbers == list(range(len(numbers)))
 
 
+def test_windows_keep_the_budget(spark):
+    """Made-up conversations with short, long and tied turns: only a system turn with a single other one may exceed it."""
+    chance = random.Random(8)
+    rows = [(c, t // 2 * 2, "system" if t == 0 and c % 3 else chance.choice(["user", "assistant"]), "x" * chance.choice([0, 5, 90, 400, 1500, 5000 * (c % 7 == 0)]), 1)
+            for c in range(60) for t in range(chance.randint(1, 60))]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, window long")
+    held = defaultdict(list)
+    for row in placed_turns(frame, budget=600, history=150).collect():
+        for window in row.windows:
+            held[row.conv_id, window].append((row.at == 1 and row.role == "system", row.span < window, row["size"]))
+    assert sum(any(repeated and not system for system, repeated, _ in turns) for turns in held.values()) > 50
+    for turns in held.values():
+        if sum(size for *_, size in turns) > 600:
+            assert sum(not system for system, *_ in turns) == 1
+    assert chat_windows(frame.where("false")).count() == 0
+
+
 def test_repeated_rows_count_once_in_quality_rules(spark):
     own = " ".join(f"word{chr(97 + i)}" for i in range(25))
     rows = [(k, f"This notice stands below every article of the site\n{own}", "a") for k in range(30)]
