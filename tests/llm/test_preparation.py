@@ -15,7 +15,7 @@ from shiftledger.llm.packing import pack
 from shiftledger.llm.quality_classifier import classify, fit
 from shiftledger.llm.quality_rules import apply_quality_rules
 from shiftledger.llm.tokens import TokenCounter, token_count
-from shiftledger.llm.url_filter import Rule, filter_urls
+from shiftledger.llm.url_filter import Rule, branch_purity, filter_urls
 
 #: Made-up pieces that are hard on tokenizers: odd blanks, contractions, special strings, composed letters.
 PIECES = ["a", "the", "  ", " ", "\n", "\t", "\xa0", "é", "'s", "12", "!", "<|endoftext|>", "　", "\x1c", "ß", "中", "\r\n", "́"]
@@ -152,6 +152,31 @@ def test_url_rules_and_templates(spark):
     assert found[20][2:] == (None, "block")
 
 
+def test_branches_are_judged_with_similar_ones(spark):
+    """Made-up counts of one host; merging turns the verdict on a branch with a single blocked page, and leaves the clear ones."""
+    branches = {"/a/*": (40, 10), "/b/*": (14, 6), "/c/*": (0, 1), "/d/*": (0, 30), "/e/*": (0, 0), "/a/x": (0, 1), "/": (3, 0)}
+    rows = [("h", template, *counts) for template, counts in branches.items()]
+    found = {row.template: row.purity for row in branch_purity(spark.createDataFrame(rows, "host string, template string, allowed long, blocked long"), 0.7, 2.0).collect()}
+
+    pure = lambda allowed, blocked: (allowed + 1.4) / (allowed + blocked + 2)
+    shape = lambda template: re.sub("^/[^/]+", "/*", template)
+    for template, (allowed, blocked) in branches.items():
+        group = [counts for other, counts in branches.items() if shape(other) == shape(template)]
+        share = pure(*map(sum, zip(*group)))
+        alike = lambda a, b: a + b > 0 and (a - (a + b) * share) ** 2 <= 3.84 * (a + b) * share * (1 - share)
+        merged = [counts for counts in group if alike(*counts)]
+        assert found[template] == pytest.approx(pure(*map(sum, zip(*merged))) if alike(allowed, blocked) else pure(allowed, blocked))
+    assert pure(*branches["/c/*"]) < 0.5 < found["/c/*"] and found["/d/*"] < 0.5 and found["/e/*"] == pytest.approx(0.7)
+
+
+def test_odd_tables_of_addresses(spark):
+    rows = [(1, "http://a.org/x", "h", None), (1, "http://a.org/x", "h", None), (None, None, None, None)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, host string, template string")
+    found = filter_urls(frame, [Rule("a.org", "/", "block")])
+    assert Counter((row.page.page_id, row.page.host, row.host, row.verdict) for row in found.collect()) == {(1, "h", "a.org", "block"): 2, (None, None, "", "allow"): 1}
+    assert filter_urls(frame.where("false"), []).count() == 0
+
+
 def test_classifier_on_held_out_documents(spark):
     """Trained on made-up documents, it rejects new ones with the same faults and keeps sound ones."""
     chance = random.Random(6)
