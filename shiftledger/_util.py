@@ -28,7 +28,3 @@ def exact_sum(c) -> Column:
 def exact_sum_or_zero(c) -> Column:
     """Exact sum of hours with nulls skipped and 0 when nothing is summed."""
     return F.coalesce(F.sum(exact(c)), F.lit(0).cast(HOURS_DECIMAL)).cast("double")
-
-
-def count_true(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))

@@ -12,7 +12,6 @@ from .dates import (
 )
 from .text import (
     clean_text,
-    contains_any,
     parse_count,
     parse_number,
     sorted_join,
@@ -22,7 +21,7 @@ from .text import (
 )
 
 __all__ = [
-    "clean_text", "contains_any", "days_in_month", "month_key", "parse_clock_time",
+    "clean_text", "days_in_month", "month_key", "parse_clock_time",
     "parse_count", "parse_month_date", "parse_month_header", "parse_number",
     "parse_work_date", "sorted_join", "squish", "trailing_months_bounds", "trim_ws",
     "whole_non_negative", "year_bounds",

@@ -63,16 +63,6 @@ def whole_non_negative(c) -> Column:
     return F.when((v >= 0) & (v == F.floor(v)) & ~F.isnan(v), v.try_cast("bigint"))
 
 
-def contains_any(c, needles) -> Column:
-    """Case-sensitive test that the text contains any of ``needles`` (null on null text)."""
-    col = as_col(c)
-    cond = None
-    for n in needles:
-        part = col.contains(n)
-        cond = part if cond is None else (cond | part)
-    return cond
-
-
 def sorted_join(c, sep: str = ",") -> Column:
     """Distinct non-null values of an aggregate group, sorted ascending and joined."""
     return F.array_join(F.array_sort(F.collect_set(as_col(c))), sep)

@@ -64,11 +64,6 @@ def prorate(df: DataFrame, keys, value: str, days: str, how: str = "mean",
     raise ValueError(f"unknown proration {how!r}")
 
 
-def dedupe(df: DataFrame, keys) -> DataFrame:
-    """One row per key (the key columns are all that is read afterwards)."""
-    return df.select(*keys).distinct()
-
-
 def month_to_date(df: DataFrame, partition, order: str, value: str, out: str = "mtd") -> DataFrame:
     """Running total within ``partition`` ordered by ``order``, rounded half to even.
 

@@ -24,7 +24,7 @@ from ..streaming import history as history_stream
 from ..sources.archive import DEFAULT_NEWEST, file_date, manifest, newest_files
 from ..sources.files import read_table, write_planning_file
 from ..sources.published import PublishedTable
-from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, Tables
+from ..sources.tables import HISTORY_COLUMNS, Tables
 from . import analytics, audit, categorize, flights, forecast, history, model, planning, reports, rest, timecards, versions
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
@@ -603,7 +603,7 @@ def daily_hours_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted daily hours for March 2025 from history up to February 2025."""
     t = _tables(spark, data_dir)
     day = reports.daily_hours(_lines(spark, data_dir))
-    return model.predict_next_month(day, _departures(t), dt.date(2025, 2, 28), dt.date(2025, 3, 1),
+    return model.predict_next_month(day, dt.date(2025, 2, 28), dt.date(2025, 3, 1),
                                     dt.date(2025, 3, 31))
 
 

@@ -24,7 +24,7 @@ def _dates(spark, first: dt.date, last: dt.date, name: str) -> DataFrame:
             .select(F.explode(F.sequence("a", "b")).alias(name)))
 
 
-def predict_next_month(day_hours: DataFrame, departures: DataFrame, train_end: dt.date,
+def predict_next_month(day_hours: DataFrame, train_end: dt.date,
                        first: dt.date, last: dt.date, half_life: int = 6) -> DataFrame:
     """One non-negative prediction per key seen in training and each date from ``first`` to ``last``."""
     spark = day_hours.sparkSession

@@ -83,7 +83,7 @@ def test_sample_is_reproducible_and_sized(spark):
 def test_model_beats_same_weekday_baseline(spark, lines):
     day = reports.daily_hours(lines)
     key = ["station", "department", "as_task_bins"]
-    pred = model.predict_next_month(day, None, dt.date(2025, 2, 28), dt.date(2025, 3, 1), dt.date(2025, 3, 31))
+    pred = model.predict_next_month(day, dt.date(2025, 2, 28), dt.date(2025, 3, 1), dt.date(2025, 3, 31))
     actual = (day.groupBy(*key, "work_summary_work_date")
               .agg(F.sum(F.coalesce("actual_hours", F.lit(0))).alias("y")))
     scored = pred.join(actual, key + ["work_summary_work_date"], "left").fillna(0, ["y"])
