@@ -141,19 +141,19 @@ def replay_runs(spark: SparkSession, history: DataFrame, raw: DataFrame, first:
     entry_rank = join_on(entry, ranked.select("file_path", F.col("run_date").alias("first_run"), "rank"),
                          ["file_path", "first_run"], "inner", null_safe=False)
 
-    lines = clean_timecards(raw.where(is_eligible("file_path")))
-    held = history.select(*EMPLOYEE_DAY).distinct()
-    fresh = join_on(lines, held, EMPLOYEE_DAY, "left_anti")
-    day_files = fresh.select(*EMPLOYEE_DAY, "file_path").distinct()
+    # The contest is over employee, work date and file alone; only winning lines are parsed in full.
+    day = ["employee_id", "__date"]
+    lines = raw.where(is_eligible("file_path")).withColumn("__date", work_date("work_summary_work_date"))
+    held = history.select("employee_id", F.col("work_summary_work_date").alias("__date")).distinct()
+    day_files = join_on(lines.select(*day, "file_path").distinct(), held, day, "left_anti")
     cand = join_on(day_files, entry_rank, ["file_path"], "inner", null_safe=False)
     # The day enters at its earliest run; at that run its best file has the smallest rank.
-    best = cand.groupBy(*EMPLOYEE_DAY).agg(
+    best = cand.groupBy(*day).agg(
         F.min_by(F.struct("file_path", "first_run"), F.struct("first_run", "rank")).alias("b"))
-    best = best.select(*EMPLOYEE_DAY, F.col("b.file_path").alias("file_path"),
-                       F.col("b.first_run").alias("entered"))
+    best = best.select(*day, F.col("b.file_path").alias("file_path"), F.col("b.first_run").alias("entered"))
     # Written once: both the final history and the per-run counts read it.
-    added = materialize(join_on(fresh, best, EMPLOYEE_DAY + ["file_path"], "inner")
-                        .select(*HISTORY_COLUMNS, "entered"))
+    winners = join_on(lines, best, [*day, "file_path"], "inner")
+    added = materialize(clean_timecards(winners, keep={"entered": F.col("entered")}).select(*HISTORY_COLUMNS, "entered"))
 
     base = history.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_distinct(F.struct(*EMPLOYEE_DAY)).alias("days")).first()
