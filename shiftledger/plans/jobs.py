@@ -345,11 +345,22 @@ def daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _departures(_tables(spark, data_dir))
 
 
-def staffing_gap_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff on duty against the departures of the same clock hour."""
+def _departures_and_work_dates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date | None, dt.date | None]:
+    """Departures per station and clock hour, with the first and last date that has timecards."""
     t = _tables(spark, data_dir)
     span = _lines(spark, data_dir).agg(F.min("work_summary_work_date"), F.max("work_summary_work_date")).first()
-    return planning.staffing_gap_by_hour(headcount_on_duty(spark, data_dir), planning.departures_by_hour(t.flight_history(), t.stations()), *span)
+    return planning.departures_by_hour(t.flight_history(), t.stations()), *span
+
+
+def staffing_gap_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff on duty against the departures of the same clock hour."""
+    return planning.staffing_gap_by_hour(headcount_on_duty(spark, data_dir), *_departures_and_work_dates(spark, data_dir))
+
+
+def schedule_shift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shifts that the flights scheduled after the last timecards need."""
+    departures, first, last = _departures_and_work_dates(spark, data_dir)
+    return planning.shift_plan(planning.staffing_gap_by_hour(headcount_on_duty(spark, data_dir), departures, first, last), departures, last)
 
 
 # ---------------------------------------------------------------- reports

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections import deque
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +99,37 @@ def staffing_gap_by_hour(headcount: DataFrame, departures: DataFrame, first: dt.
                        "usual_staff", (F.col("usual_staff") - F.col("headcount")).alias("staff_gap"))
 
 
+def shift_plan(gaps: DataFrame, departures: DataFrame, after: dt.date | None, hours: int = 8) -> DataFrame:
+    """The fewest shifts of ``hours`` clock hours that staff the departures on dates later than ``after``.
+
+    ``gaps`` (of :func:`staffing_gap_by_hour`) gives each station's usual staff for
+    a departure; stations without it have no plan.  Going forward in time, an
+    hour starts the shifts that those still running leave it short of, so none
+    starts earlier than it must.  A station has at most one row per clock hour
+    of the schedule, so planning it in one task stays small.
+    """
+    usual = gaps.groupBy("station").agg(F.sum("headcount").alias("staff"), F.sum("departures").alias("served"))
+    ahead = join_on(departures.where(F.col("calendar_date") > F.lit(after)), usual, ["station"], null_safe=False)
+    at = (F.unix_date("calendar_date").cast("long") * 24 + F.col("hour")).alias("at")
+    needed = ahead.select("station", at, F.expr("(departures * staff + served - 1) div served").alias("staff_needed"))
+
+    def plan(station: pd.DataFrame) -> pd.DataFrame:
+        running, on_shift, started = deque(), 0, []
+        station = station.sort_values("at")
+        for at, need in zip(station["at"], station["staff_needed"], strict=True):
+            while running and running[0][0] <= at - hours:
+                on_shift -= running.popleft()[1]
+            new = max(0, need - on_shift)
+            running.append((at, new))
+            on_shift += new
+            started.append(new)
+        return station.assign(shifts=started).query("shifts > 0")
+
+    planned = needed.groupBy("station").applyInPandas(plan, "station string, at long, staff_needed long, shifts long")
+    return planned.select("station", F.date_from_unix_date(F.expr("cast(floor(at / 24) as int)")).alias("shift_date"),
+                          F.pmod("at", F.lit(24)).cast("int").alias("start_hour"), "shifts", "staff_needed")
+
+
 def employee_station_moves(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Where an employee's lines go over to another station, with the last date before and the cost centres on both sides.
 

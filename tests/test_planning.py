@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
 
@@ -79,6 +81,32 @@ def test_gaps_of_a_station_add_up_to_nothing(spark):
     assert sum(r.staff_gap for r in rows) == pytest.approx(0)
 
 
+def test_shifts_follow_the_usual_staffing(spark):
+    """By hand: station AAA has 5 staff for 2 departures; BBB has no staffing to go by, CCC never had staff."""
+    gaps = spark.createDataFrame([("AAA", 4, 1), ("AAA", 1, 1), ("CCC", 0, 3)], "station string, headcount long, departures long")
+    ahead = lambda days: DAY + dt.timedelta(days)
+    departures = spark.createDataFrame([
+        ("AAA", DAY, 20, 9), ("AAA", ahead(1), 20, 1), ("AAA", ahead(1), 23, 2), ("AAA", ahead(2), 3, 2), ("AAA", ahead(2), 4, 2), ("AAA", ahead(2), 7, 1),
+        ("BBB", ahead(1), 9, 1), ("CCC", ahead(1), 9, 1)], "station string, calendar_date date, hour int, departures long")
+    found = planning.shift_plan(gaps, departures, DAY).collect()
+    assert {tuple(row) for row in found} == {("AAA", ahead(1), 20, 3, 3), ("AAA", ahead(1), 23, 2, 5), ("AAA", ahead(2), 4, 3, 5)}
+    assert planning.shift_plan(gaps, departures, None).count() == 0
+
+
+def test_no_plan_needs_fewer_shifts(spark):
+    """Small made-up schedules: no other plan that meets every need has fewer shifts."""
+    chance = random.Random(4)
+    needs = {f"S{k}": [chance.randint(0, 2) for _ in range(6)] for k in range(12)}
+    rows = [(name, DAY, hour, need) for name, own in needs.items() for hour, need in enumerate(own) if need]
+    gaps = spark.createDataFrame([(name, 1, 1) for name in needs], "station string, headcount long, departures long")
+    found = planning.shift_plan(gaps, spark.createDataFrame(rows, "station string, calendar_date date, hour int, departures long"), dt.date(2025, 1, 1), hours=3).collect()
+    meets = lambda starts, own: all(sum(starts[max(0, hour - 2):hour + 1]) >= need for hour, need in enumerate(own))
+    for name, own in needs.items():
+        starts = [sum(row.shifts for row in found if (row.station, row.start_hour) == (name, hour)) for hour in range(6)]
+        assert meets(starts, own)
+        assert sum(starts) == min(sum(other) for other in itertools.product(range(3), repeat=6) if meets(other, own))
+
+
 def test_moves_between_stations(spark):
     at = lambda day, hour: dt.datetime(2024, 1, day, hour)
     lines = spark.createDataFrame([
