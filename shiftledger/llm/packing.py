@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +18,12 @@ from shiftledger.llm.storage import saved
 
 #: Ids of so many different words are kept between texts, in each Python process.
 KEPT_WORDS = 1 << 19
+#: New words that are tokenised in one call.
+WORDS_AT_ONCE = 1 << 13
 
 
 class WordIds(dict):
-    """Little-endian 32-bit token ids of each word asked for."""
+    """Little-endian 32-bit token ids of each word learnt."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -28,11 +31,18 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KEPT_WORDS:
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Make sure that all words of the texts are known."""
+        new = set().union(*texts).difference(self)
+        if len(self) + len(new) > KEPT_WORDS:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return ids
+            new = set().union(*texts)
+        words = list(new)
+        for own in (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)):
+            found = self.tokenizer.encode([word.decode() for word in own], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(own)), side="right")
+            self.update(zip(own, (ids[a:b] for a, b in pairwise([0, *ends.tolist()])), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -53,10 +63,12 @@ def tokenised(documents: DataFrame, vocabulary: str, end_id: int = 1) -> DataFra
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, start = _word_ids(vocabulary).__getitem__, TaskContext.get().partitionId(), 0
+        ids_of, part, start = _word_ids(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids = [b"".join(map(ids_of, (text or b"").split())) + end for text in rows["text"].cast(pa.binary()).to_pylist()]
+                texts = [(text or b"").split() for text in rows["text"].cast(pa.binary()).to_pylist()]
+                ids_of.learn(texts)
+                ids = [b"".join(map(ids_of.__getitem__, words)) + end for words in texts]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
@@ -77,20 +89,23 @@ def pack(documents: DataFrame, vocabulary: str, length: int = 2048, end_id: int
 
     The ids are written once. Sums over the partitions give each partition its
     place on the line. They are broadcast, being one small row for each
-    partition; nothing else needs an order, so no document moves.
+    partition; nothing else needs an order, so no document moves. A document is
+    cut once into all its pieces, so a long text costs no more for each token.
     """
     tokens = saved(tokenised(documents, vocabulary, end_id))
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("part_tokens"))
     ahead = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
     placed = tokens.join(F.broadcast(totals.select("part", ahead.alias("ahead"))), "part").withColumn("line", F.col("ahead") + F.col("part_start"))
     last = F.col("line") + F.col("doc_tokens") - 1
-    first_sequence, last_sequence = (F.floor(x / length).cast("long") for x in (F.col("line"), last))
-    pieces = placed.select("*", F.explode(F.sequence(first_sequence, last_sequence)).alias("sequence_id"))
-    begin = F.greatest(F.col("line"), F.col("sequence_id") * length)
-    end = F.least(F.col("line") + F.col("doc_tokens"), (F.col("sequence_id") + 1) * length)
-    pieces = pieces.select(
-        "document", (begin - F.col("line")).alias("start"), (end - begin).alias("piece_length"), "doc_tokens",
-        "sequence_id", (begin - F.col("sequence_id") * length).alias("offset"), F.col("ids").alias("all_ids"),
-    )
-    own = F.substring("all_ids", (F.col("start") * 4 + 1).cast("int"), (F.col("piece_length") * 4).cast("int"))
-    return pieces.withColumn("ids", own).drop("all_ids")
+    sequences = F.sequence(*(F.floor(x / length).cast("long") for x in (F.col("line"), last)))
+
+    def piece(sequence: Column) -> Column:
+        begin = F.greatest(F.col("line"), sequence * length)
+        start, size = begin - F.col("line"), F.least(last + 1, (sequence + 1) * length) - begin
+        ids = F.substring("ids", (start * 4 + 1).cast("int"), (size * 4).cast("int"))
+        return F.struct(
+            start.alias("start"), size.alias("piece_length"), F.col("doc_tokens"),
+            sequence.alias("sequence_id"), (begin - sequence * length).alias("offset"), ids.alias("ids"),
+        )
+
+    return placed.select("document", F.inline(F.transform(sequences, piece)))
