@@ -83,8 +83,8 @@ def agreement(votes: np.ndarray, rounds: int = 200, mistakes: float = 0.005) ->
     Expectation-maximisation over sound documents and one kind of fault for each
     labeller: how often every labeller objects to each kind follows from the
     documents' probabilities, and these follow from the rates. A labeller
-    objects to at most the share ``mistakes`` of sound documents, and to nine in ten of
-    those with its own fault at least.
+    objects to at most the share ``mistakes`` of sound documents, and to half of those
+    with its own fault at least; both rates are estimated within these limits.
     """
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     fired = patterns / np.maximum(1, patterns.sum(axis=1, keepdims=True))
@@ -94,7 +94,7 @@ def agreement(votes: np.ndarray, rounds: int = 200, mistakes: float = 0.005) ->
         mass = kinds.T * counts
         rates = (mass @ patterns + 0.1) / (mass.sum(axis=1, keepdims=True) + 1)
         rates[0] = np.minimum(rates[0], mistakes)
-        rates[own, own - 1] = np.maximum(rates[own, own - 1], 0.9)
+        rates[own, own - 1] = np.maximum(rates[own, own - 1], 0.5)
         odds = np.log(mass.sum(axis=1) + 1e-3) + patterns @ np.log(rates).T + ~patterns @ np.log(1 - rates).T
         kinds = np.exp(odds - odds.max(axis=1, keepdims=True))
         kinds /= kinds.sum(axis=1, keepdims=True)
@@ -156,10 +156,14 @@ def train(features: list[np.ndarray], objections: np.ndarray, abusive: np.ndarra
     return Scorer(names[used], weights[used], bias)
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> Scorer:
+def fit(documents: DataFrame, labels: DataFrame, sample: int = 5_000, widest: int = 10_000) -> Scorer:
     """Train on at most ``sample`` labelled documents, chosen by a hash of doc_id; labels has doc_id and toxic.
 
-    Their features come to the driver, about 10 kB for a document of 500 words.
+    Their features come to the driver, about 10 kB for a document of 500 words. A
+    text with more than ``widest`` features trains with those of the lowest
+    buckets, which are a random choice, so 40 kB is the most. A repeated label
+    counts once, abusive if any copy is; documents that share a doc_id share its
+    label. Without labelled documents, the scorer rejects nothing.
     """
     chosen = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -168,7 +172,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> Scorer:
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [profile(text) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "features": [f.astype("<i4").tobytes() for f, _ in found], "votes": [v.tobytes() for _, v in found]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "features": [f[:widest].astype("<i4").tobytes() for f, _ in found], "votes": [v.tobytes() for _, v in found]})
 
     rows = texts.mapInPandas(profiles, "toxic double, features binary, votes binary").collect()
     votes = np.array([np.frombuffer(row.votes, dtype=bool) for row in rows]).reshape(len(rows), 5)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from shiftledger.llm.chat import chat_windows, placed_turns, read_back
 from shiftledger.llm.packing import pack
-from shiftledger.llm.quality_classifier import classify, fit
+from shiftledger.llm.quality_classifier import agreement, classify, fit
 from shiftledger.llm.quality_rules import apply_quality_rules
 from shiftledger.llm.tokens import TokenCounter, token_count
 from shiftledger.llm.url_filter import Rule, branch_purity, filter_urls
@@ -196,3 +196,24 @@ def test_classifier_on_held_out_documents(spark):
     right = Counter((row.kind == 0) == row.kept for row in judged)
     assert right[True] >= 0.97 * len(judged)
     assert classify(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), scorer).where("kept").count() == 2
+
+
+def test_agreement_estimates_the_share_of_faults_behind_each_vote():
+    """Made-up votes of labellers that miss 10, 25 and 40 % of their own fault, and half of each other's."""
+    chance = np.random.default_rng(3)
+    fault = chance.choice(4, 40_000, p=[0.7, 0.1, 0.1, 0.1])
+    hits = np.array([[0.003, 0.003, 0.003], [0.9, 0.5, 0.5], [0.5, 0.75, 0.5], [0.5, 0.5, 0.6]])
+    votes = chance.random((len(fault), 3)) < hits[fault]
+    found = agreement(votes)
+    for pattern in np.unique(votes, axis=0):
+        own = (votes == pattern).all(axis=1)
+        assert found[own].mean() == pytest.approx((fault[own] > 0).mean(), abs=0.1)
+
+
+def test_classifier_without_labels_and_with_repeated_rows(spark):
+    documents = spark.createDataFrame([(1, "a text", 0.5), (1, "a text", 0.5), (None, "b", None), (2, "word " * 30_000, None)], "doc_id long, text string, abusive double")
+    labels = spark.createDataFrame([(1, 1), (1, None), (None, 1), (2, 0)], "doc_id long, toxic int")
+    assert classify(documents, fit(documents, labels.where("false"))).where("kept").count() == 4
+    assert classify(documents, fit(documents.where("false"), labels)).where("kept").count() == 4
+    assert classify(documents, fit(documents, labels)).count() == 4
+    assert classify(documents.where("false"), fit(documents, labels)).count() == 0
