@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_work_date
 from ..operators.joins import join_on
 from ..session import materialize
 from ..sources.archive import is_eligible, list_archive, manifest, newest_files, with_file_numbers
 from ..sources.files import read_extracts
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS
-from .timecards import clean_timecards, eligible_lines, work_date
+from .timecards import clean_timecards, eligible_lines
 
 
 def added_lines(history: DataFrame, raw: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def added_lines(history: DataFrame, raw: DataFrame) -> DataFrame:
     winning lines are parsed in full.
     """
     day = ["employee_id", "__date"]
-    dated = with_file_numbers(raw).withColumn("__date", work_date("work_summary_work_date"))
+    dated = with_file_numbers(raw).withColumn("__date", parse_work_date("work_summary_work_date"))
     held = history.select("employee_id", F.col("work_summary_work_date").alias("__date")).distinct()
     best = join_on(dated.groupBy(*day).agg(F.min("file_no").alias("file_no")), held, day, "left_anti")
     return clean_timecards(join_on(dated, best, [*day, "file_no"])).select(*HISTORY_COLUMNS)
@@ -143,7 +144,7 @@ def replay_runs(spark: SparkSession, history: DataFrame, raw: DataFrame, first:
 
     # The contest is over employee, work date and file alone; only winning lines are parsed in full.
     day = ["employee_id", "__date"]
-    lines = raw.where(is_eligible("file_path")).withColumn("__date", work_date("work_summary_work_date"))
+    lines = raw.where(is_eligible("file_path")).withColumn("__date", parse_work_date("work_summary_work_date"))
     held = history.select("employee_id", F.col("work_summary_work_date").alias("__date")).distinct()
     day_files = join_on(lines.select(*day, "file_path").distinct(), held, day, "left_anti")
     cand = join_on(day_files, entry_rank, ["file_path"], "inner", null_safe=False)

@@ -7,6 +7,7 @@ import datetime as dt
 
 from shiftledger.functions import dates, text
 from shiftledger.operators import aggregates, reshape, rules
+from shiftledger.plans import timecards
 from shiftledger.sources.archive import manifest
 
 
@@ -106,3 +107,16 @@ def test_running_total_stops_at_first_null(spark):
                                "cell string, d int, h double")
     got = [r["mtd"] for r in aggregates.month_to_date(df, ["cell"], "d", "h").orderBy("d").collect()]
     assert got == [2, 2, None, None]
+
+
+def test_a_filter_on_the_work_date_names_its_text_few_times(spark):
+    schema = "file_path string, employee_id long, work_detail_hours double, dept long, " + ", ".join(
+        f"{name} string" for name in ("work_summary_work_date", *timecards.TIME_COLUMNS, "project_code", *timecards.TEXT_COLUMNS))
+    # Made-up lines: the text fills more than the date's 11 characters, or less.
+    texts = {"Dec  6 2024 12:00AM": dt.date(2024, 12, 6), "\u00a0Dec 16 20249": dt.date(2024, 12, 16), "12/28/2024 0:00": dt.date(2024, 12, 28),
+             "1/5/2024 ": dt.date(2024, 1, 5), "1/5/2024 0:00": None, "Dec 6 2024x": None, "2/30/2024": None, "NA": None}
+    rows = [("a", i, 1.0, 1, text, *[None] * 8) for i, text in enumerate(texts)]
+    lines = timecards.clean_timecards(spark.createDataFrame(rows, schema))
+    assert [r.work_summary_work_date for r in lines.orderBy("employee_id").collect()] == list(texts.values())
+    plan = lines.where("work_summary_work_date is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("work_summary_work_date#") < 30
