@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from table_comparison import data_dir
 
+from shiftledger.functions.dates import common_clock_time, parse_clock_time
 from shiftledger.functions.text import squish
 from shiftledger.operators.columns import clean_names
 from shiftledger.plans import analytics, history, jobs, reports, rest
+from shiftledger.session import configure
+from shiftledger.sources.archive import file_date
 from shiftledger.sources.tables import Tables
 
 DAY = dt.date(2025, 3, 1)
@@ -98,3 +101,21 @@ def test_forecast_beats_recent_weekday_means(spark):
     both = predicted.join(mean, [*key, "work_summary_work_date"]).join(day, [*key, "work_summary_work_date"], "left").withColumn("y", F.coalesce("y", F.lit(0)))
     errors = both.agg(F.sum(F.abs(F.col("predicted_hours") - F.col("y"))), F.sum(F.abs(F.col("mean") - F.col("y")))).first()
     assert errors[0] <= errors[1]
+
+
+def test_file_date_stands_at_the_very_end_of_the_name(spark):
+    paths = ["a/hours_20250228.csv", "a/hours_20250229.csv", "a/hours_20250228.csv\n", "a_20250228.csv/hours.csv", "_20250228.csv"]
+    found = spark.createDataFrame([(path,) for path in paths], "path string").select(file_date("path")).collect()
+    assert [day for (day,) in found] == [dt.date(2025, 2, 28), None, None, None, dt.date(2025, 2, 28)]
+
+
+def test_common_clock_times_are_read_as_by_the_general_parser(spark):
+    texts = ["Jan  2 2025 12:05AM", "feb 28 2025 12:30pm", "Mar 02 2025 09:15PM", "1/2/2025 7:05", "12/31/2024 23:59"]
+    odd = ["Feb 30 2025  6:00AM", "Foo  3 2025  6:00AM", "Jan  2 2025  0:30AM", "Jan  2 2025 13:30PM", "13/1/2025 6:00", "1/2/2025 24:00", "", None]
+    rows = spark.createDataFrame([(text,) for text in texts + odd], "text string").select(common_clock_time("text"), parse_clock_time("text")).collect()
+    assert all(common == general for common, general in rows)
+    assert [common is not None for common, _ in rows] == [True] * len(texts) + [False] * len(odd)
+
+
+def test_generated_methods_stay_small_enough_to_be_compiled(spark):
+    assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
