@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.llm import near_duplicates as near_duplicates_module
 from shiftledger.llm.components import connected
 from shiftledger.llm.decontamination import find_items
 from shiftledger.llm.exchange import into_blocks
@@ -82,7 +83,12 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("neighbours", [True, False])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, neighbours):
+    """Every link is found, also where no two signatures of linked texts are neighbours."""
+    if not neighbours:
+        search = near_duplicates_module.candidates
+        monkeypatch.setattr(near_duplicates_module, "candidates", lambda nodes: search(nodes.limit(0)))
     chance = random.Random(3)
     texts = []
     for _ in range(12):
