@@ -99,7 +99,8 @@ def backfill_from_workbooks(spark: SparkSession, folders) -> DataFrame:
     for extra in frames[1:]:
         stacked = stacked.unionByName(extra)
     typed = conform(stacked, RAW_EXTRACT_SCHEMA, keep_unknown=False)
-    lines = clean_timecards(typed).select(*HISTORY_COLUMNS)
+    # Sorting looks at its input more than once, so the workbooks are decoded into a table first.
+    lines = materialize(clean_timecards(typed).select(*HISTORY_COLUMNS))
     return lines.orderBy(F.col("work_summary_work_date").asc_nulls_last())
 
 

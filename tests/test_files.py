@@ -47,6 +47,14 @@ def test_backfill_reads_dates_stored_as_serial_numbers(spark, tmp_path):
     assert row.work_detail_start_time == dt.datetime(2025, 1, 2, 6)
 
 
+def test_backfill_decodes_each_workbook_only_once(spark, tmp_path):
+    """The sorted result reads a written table, so no later step opens the workbooks again."""
+    (tmp_path / "month end.xlsx").write_bytes(workbook.workbook_bytes(["Employee ID", "Dept"], [[7, None], [8, 10]]))
+    lines = history.backfill_from_workbooks(spark, str(tmp_path))
+    assert not [name for name in lines.inputFiles() if name.endswith(".xlsx")]
+    assert {(r.employee_id, r.dept) for r in lines.collect()} == {(7, None), (8, 10)}
+
+
 def test_large_groups_go_on_in_further_workbooks(spark, tmp_path, monkeypatch):
     rows = [("a b", i) for i in range(7)] + [("a_b", 7), (None, 8)]
     frame = spark.createDataFrame(rows, "book string, n long")
