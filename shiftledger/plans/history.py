@@ -75,9 +75,15 @@ def merge_all_snapshots(history: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def backfill_history(raw: DataFrame, marker: str = "EOM Archive") -> DataFrame:
-    """History rebuilt from the month-end final extracts, nothing merged, in work-date order."""
-    lines = clean_timecards(raw.where(F.col("file_path").contains(marker)))
-    return lines.select(*HISTORY_COLUMNS)
+    """History rebuilt from the month-end final extracts, nothing merged, in work-date order.
+
+    Raw lines are sorted by date and employee, then parsed: sorting looks at its
+    input more than once, and it deals the lines of a few large files to all tasks.
+    The employee lets lines without a date, or of one busy date, spread over several tasks.
+    """
+    dated = raw.where(F.col("file_path").contains(marker)).withColumn("__date", parse_work_date("work_summary_work_date"))
+    ordered = dated.orderBy(F.col("__date").asc_nulls_last(), F.col("employee_id").asc_nulls_last())
+    return clean_timecards(ordered).select(*HISTORY_COLUMNS)
 
 
 def backfill_from_workbooks(spark: SparkSession, folders) -> DataFrame:

@@ -11,7 +11,7 @@ from shiftledger.operators.reshape import to_long, to_wide
 from shiftledger.plans import categorize, history, jobs
 from shiftledger.sources import workbook
 from shiftledger.sources.files import read_table
-from shiftledger.sources.tables import HISTORY_SCHEMA
+from shiftledger.sources.tables import HISTORY_SCHEMA, RAW_EXTRACT_SCHEMA
 
 HEADER = "Employee ID,Work Summary Work Date,Work Detail Hours,Dept"
 STYLES = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
@@ -55,6 +55,13 @@ def test_backfill_decodes_each_workbook_only_once(spark, tmp_path):
     assert {(r.employee_id, r.dept) for r in lines.collect()} == {(7, None), (8, 10)}
 
 
+def test_month_end_lines_are_sorted_before_they_are_parsed(spark):
+    rows = [("x/EOM Archive/a_20250131.csv", i, text) for i, text in enumerate(["1/3/2025 0:00", None, "Jan  2 2025 12:00AM", "12/28/2024 0:00", "soon"])]
+    raw = spark.createDataFrame(rows, "file_path string, employee_id long, work_summary_work_date string")
+    raw = raw.selectExpr("*", *(f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in RAW_EXTRACT_SCHEMA.fields if f.name not in raw.columns))
+    assert [r.employee_id for r in history.backfill_history(raw).collect()] == [3, 2, 0, 1, 4]
+
+
 def test_large_groups_go_on_in_further_workbooks(spark, tmp_path, monkeypatch):
     rows = [("a b", i) for i in range(7)] + [("a_b", 7), (None, 8)]
     frame = spark.createDataFrame(rows, "book string, n long")
