@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import month_key, parse_work_date
 from ..operators.joins import join_on
-from ..plans.timecards import eligible_lines
 from ..plans.versions import dated_days
 from ..session import materialize
+from ..sources.archive import is_eligible
 from ..sources.published import PublishedTable
 from ..sources.tables import EMPLOYEE_DAY, RAW_EXTRACT_SCHEMA
 
@@ -25,15 +26,22 @@ def landing_times(deliveries: DataFrame) -> DataFrame:
 
 
 def apply_arrivals(raw_batch: DataFrame, landed: DataFrame, state: PublishedTable) -> None:
-    """Move the employee-days of a batch back to the earliest landing of a file that holds them."""
-    lines = dated_days(eligible_lines(raw_batch)).select(*EMPLOYEE_DAY, "year_month", "file_path").distinct()
+    """Move the employee-days of a batch back to the earliest landing of a file that holds them.
+
+    The earliest landing is found per date as written, so that a date is parsed
+    once for all lines and files that share it, and no path crosses the network.
+    """
     days = [*EMPLOYEE_DAY, "year_month"]
-    earliest = lambda rows: rows.groupBy(*days).agg(F.min("known_at").alias("known_at"))
-    incoming = materialize(earliest(join_on(lines, landed, ["file_path"], null_safe=False)))
+    earliest = lambda rows, keys: rows.groupBy(*keys).agg(F.min("known_at").alias("known_at"))
+    lines = raw_batch.select(*EMPLOYEE_DAY, "file_path").where(F.col("employee_id").isNotNull())
+    written = earliest(join_on(lines, landed.where(is_eligible("file_path")), ["file_path"], null_safe=False), EMPLOYEE_DAY)
+    dated = written.withColumn("work_summary_work_date", parse_work_date("work_summary_work_date"))
+    # Lines without a date leave only the written table: a filter in the same plan would parse the date of every line.
+    incoming = dated_days(materialize(earliest(dated.withColumn("year_month", month_key("work_summary_work_date")), days)))
     months = [month for (month,) in incoming.select("year_month").distinct().collect()]
     if months:
         known = state.read(months).unionByName(incoming) if state.exists() else incoming
-        state.replace_parts(earliest(known), "year_month")
+        state.replace_parts(earliest(known, days), "year_month")
 
 
 def start_arrivals_stream(spark: SparkSession, source_dir: str, deliveries: DataFrame, state_path: str, checkpoint: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from table_comparison import assert_same_rows, data_dir, rows_of_spark
 from shiftledger.plans import flights, history, jobs
 from shiftledger.sources.published import PublishedTable
 from shiftledger.sources.tables import HISTORY_COLUMNS, Tables
+from shiftledger.streaming import arrivals
 from shiftledger.streaming import departures as dep_stream
 from shiftledger.streaming import history as hist_stream
 
@@ -140,3 +142,14 @@ def test_streams_read_a_table_of_many_part_files(spark, tmp_path):
     for job, table in ((jobs.streaming_history_merge, jobs.merge_all_snapshots), (jobs.streaming_departures, jobs.daily_departures)):
         want = table(spark, d)
         assert_same_rows(rows_of_spark(job(spark, str(tmp_path)), want.columns), rows_of_spark(want, want.columns))
+
+
+def test_arrivals_count_the_first_eligible_file_however_it_writes_the_date(spark, tmp_path):
+    lines = [("b_20250103.csv", 1, "Jan  2 2025 12:00AM"), ("a_20250104.csv", 1, "01/02/2025 0:00"), ("EOM Archive/c_20250105.csv", 1, "01/02/2025 0:00"),
+             ("a_20250104.csv", 2, "soon"), ("a_20250104.csv", None, "01/02/2025 0:00"), ("never_20250106.csv", 3, "01/02/2025 0:00")]
+    raw = spark.createDataFrame(lines, "file_path string, employee_id long, work_summary_work_date string")
+    landed = spark.createDataFrame([("b_20250103.csv", dt.datetime(2025, 1, 5)), ("a_20250104.csv", dt.datetime(2025, 1, 4)), ("EOM Archive/c_20250105.csv", dt.datetime(2025, 1, 3))],
+                                   "file_path string, known_at timestamp_ntz")
+    state = PublishedTable(spark, str(tmp_path / "state"))
+    arrivals.apply_arrivals(raw, landed, state)
+    assert [tuple(r) for r in state.read().collect()] == [(1, dt.date(2025, 1, 2), "2025-01", dt.datetime(2025, 1, 4))]
