@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from ..operators.joins import keep_best_source
 from ..plans.categorize import categorize_lines
 from ..plans.reports import daily_hours
-from ..plans.timecards import clean_timecards
+from ..plans.timecards import eligible_lines
 from ..session import materialize
-from ..sources.archive import file_date, is_excluded
 from ..sources.published import PublishedTable
 from ..sources.tables import EMPLOYEE_DAY, HISTORY_COLUMNS, RAW_EXTRACT_SCHEMA
 
@@ -48,13 +47,10 @@ def base_state(history: DataFrame) -> DataFrame:
 
 def batch_lines(raw_batch: DataFrame) -> DataFrame:
     """Clean lines of the batch's eligible, dated files, tagged with their source rank."""
-    fd = file_date("file_path")
-    eligible = raw_batch.where(~is_excluded("file_path") & fd.isNotNull())
-    lines = clean_timecards(eligible, keep={"__file_date": fd})
-    return lines.select(
+    return eligible_lines(raw_batch).select(
         *HISTORY_COLUMNS,
         F.lit(1).alias("src_kind"),
-        F.datediff(F.lit(_FAR_FUTURE).cast("date"), F.col("__file_date")).alias("src_age"),
+        F.datediff(F.lit(_FAR_FUTURE).cast("date"), F.col("file_date")).alias("src_age"),
         F.col("file_path").alias("src_path"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from table_comparison import assert_same_rows, data_dir, rows_of_spark
 from shiftledger.plans import flights, history, jobs
+from shiftledger.sources import archive
 from shiftledger.sources.published import PublishedTable
 from shiftledger.sources.tables import HISTORY_COLUMNS, Tables
 from shiftledger.streaming import arrivals
@@ -153,3 +154,9 @@ def test_arrivals_count_the_first_eligible_file_however_it_writes_the_date(spark
     state = PublishedTable(spark, str(tmp_path / "state"))
     arrivals.apply_arrivals(raw, landed, state)
     assert [tuple(r) for r in state.read().collect()] == [(1, dt.date(2025, 1, 2), "2025-01", dt.datetime(2025, 1, 4))]
+
+
+def test_file_dates_are_worked_out_per_file(spark):
+    paths = ["a_20250103.csv", "a_20250103.csv", "a_20250231.csv", "a.csv", "x/2022/a_20250103.csv"]
+    dated = archive.with_file_dates(spark.createDataFrame([(p, n) for n, p in enumerate(paths)], "file_path string, n int"))
+    assert sorted((r.n, r.file_date) for r in dated.collect()) == [(0, dt.date(2025, 1, 3)), (1, dt.date(2025, 1, 3))]
